@@ -8,10 +8,13 @@ to UTC first: event days and hours are UTC.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.operators import activity, cleaning, graph, quality, reports, sessions, sketches
-from shoptrail.session import use_utc
-from shoptrail.sources import tables
+from shoptrail.operators.relational import preview_rows, small_side
+from shoptrail.plans import maintenance
+from shoptrail.session import fresh_dir, use_utc
+from shoptrail.sources import raw_files, sinks, tables
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,11 +61,6 @@ def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.load_reconciliation(_lines(spark, tables_dir))
 
 
-def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw lines that yield no clean row, with the reason."""
-    return quality.quarantine_bad_lines(_lines(spark, tables_dir))
-
-
 def data_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily defect counts by landing day."""
     return quality.data_quality_scorecard(_lines(spark, tables_dir), _files(spark, tables_dir))
@@ -193,8 +191,6 @@ def dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_clean_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five clean rows for inspection."""
-    from shoptrail.operators.relational import preview_rows
-
     return preview_rows(_silver(spark, tables_dir), 5)
 
 
@@ -338,3 +334,48 @@ def hourly_traffic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours whose volume departs sharply from the trailing day."""
     return activity.hourly_volume_anomalies(_silver(spark, tables_dir))
+
+
+# --- jobs that write files and read their output back -----------------------------
+
+
+def write_bronze_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Well-formed raw records written back as gzipped JSON Lines under
+    landing-minute partitions, then read back."""
+    lines = _lines(spark, tables_dir)
+    records = cleaning.raw_event_parse(lines).where(~F.col("malformed"))
+    landing = small_side(_files(spark, tables_dir).select("file_id", "landed_at"))
+    root = fresh_dir(spark, "bronze")
+    raw_files.write_bronze(records.join(landing, "file_id"), root)
+    return raw_files.read_bronze(spark, root)
+
+
+def export_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly revenue report saved as CSV with a header and read back."""
+    path = fresh_dir(spark, "results") + "/hourly_revenue"
+    report = reports.hourly_revenue(_silver(spark, tables_dir))
+    sinks.export_result(report, path, fmt="csv")
+    return sinks.read_result(spark, path, HOURLY_REVENUE_SCHEMA, fmt="csv")
+
+
+HOURLY_REVENUE_SCHEMA = (
+    "year string, month string, day string, hour string, total_revenue double, "
+    "units_sold bigint, purchase_events bigint"
+)
+
+
+def product_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product daily metrics gold table, written partitioned by event_day."""
+    root = fresh_dir(spark, "gold") + "/product_daily_metrics"
+    metrics = reports.product_daily_metrics(_silver(spark, tables_dir), _catalog(spark, tables_dir))
+    maintenance.write_gold_daily_metrics(metrics, root)
+    return spark.read.parquet(root).select(*metrics.columns)
+
+
+def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines that yield no clean row, with the reason, written to a
+    quarantine table and read back."""
+    root = fresh_dir(spark, "tables")
+    bad = quality.quarantine_bad_lines(_lines(spark, tables_dir))
+    sinks.write_quarantine(bad, f"{root}/clean")
+    return spark.read.parquet(sinks.quarantine_root(f"{root}/clean"))
