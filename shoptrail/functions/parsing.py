@@ -52,6 +52,26 @@ def is_blank(line: Column) -> Column:
     return line.isNull() | (F.trim(line) == "")
 
 
+def wrapped_records(line: Column, fields=EVENT_FIELDS) -> Column:
+    """The line parsed inside a JSON array: NULL when it does not parse,
+    else an array of the structs found (one for a single object)."""
+    schema = _WRAPPED_RECORD
+    if tuple(fields) != EVENT_FIELDS:
+        schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
+    return F.from_json(F.concat(F.lit("["), line, F.lit("]")), schema, STRICT_JSON_OPTIONS)
+
+
+def single_object(line: Column, wrapped: Column, first: Column) -> Column:
+    """True when ``wrapped`` (see :func:`wrapped_records`) holds exactly one
+    object, ``first`` is that object, and nothing but white space follows it."""
+    return (
+        wrapped.isNotNull()
+        & (F.size(wrapped) == 1)
+        & first.isNotNull()
+        & line.rlike(r"\}\s*$")
+    )
+
+
 def strict_record(line: Column, fields=EVENT_FIELDS) -> Column:
     """The line as a struct of its named fields as text, or NULL if malformed.
 
@@ -60,19 +80,8 @@ def strict_record(line: Column, fields=EVENT_FIELDS) -> Column:
     escapes decoded, numbers and booleans keep their literal form, a missing
     key or JSON null gives NULL. Keys match exactly; other keys are ignored.
     """
-    schema = _WRAPPED_RECORD
-    if tuple(fields) != EVENT_FIELDS:
-        schema = T.ArrayType(
-            T.StructType([T.StructField(f, T.StringType()) for f in fields])
-        )
-    wrapped = F.from_json(F.concat(F.lit("["), line, F.lit("]")), schema, STRICT_JSON_OPTIONS)
-    whole = (
-        wrapped.isNotNull()
-        & (F.size(wrapped) == 1)
-        & wrapped.getItem(0).isNotNull()
-        & line.rlike(r"\}\s*$")
-    )
-    return F.when(whole, wrapped.getItem(0))
+    wrapped = wrapped_records(line, fields)
+    return F.when(single_object(line, wrapped, wrapped.getItem(0)), wrapped.getItem(0))
 
 
 def numeric_double(text: Column) -> Column:

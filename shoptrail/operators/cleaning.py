@@ -15,7 +15,8 @@ from shoptrail.functions.parsing import (
     is_blank,
     iso_instant,
     numeric_double,
-    strict_record,
+    single_object,
+    wrapped_records,
 )
 from shoptrail.schemas import CLEAN_COLUMNS, EVENT_FIELDS, REQUIRED_FIELDS
 
@@ -24,19 +25,28 @@ from shoptrail.schemas import CLEAN_COLUMNS, EVENT_FIELDS, REQUIRED_FIELDS
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``blank``, ``malformed`` and the nine fields as text.
+    """Add ``blank``, ``malformed`` and the nine fields as text, one row per line.
 
     Blank lines (empty or only spaces) are not records. Any other line that is
     not exactly one strict JSON object is malformed and has NULL fields.
+
+    The parsed array is taken apart by a generator (an outer explode of its
+    first element). Filters on the fields cannot move below a generator, so
+    the optimizer never copies the JSON parse into a pushed-down filter: each
+    line is parsed once.
     """
     line = F.col(line_col)
-    rec = strict_record(line)
+    cols = lines.columns
+    wrapped = lines.select(*cols, wrapped_records(line).alias("_arr"))
+    split = wrapped.select(
+        *cols, "_arr", F.explode_outer(F.slice("_arr", 1, 1)).alias("_first")
+    )
+    rec = F.when(single_object(line, F.col("_arr"), F.col("_first")), F.col("_first"))
     return (
-        lines.withColumn("_rec", rec)
+        split.withColumn("_rec", rec)
         .withColumn("blank", is_blank(line))
         .withColumn("malformed", ~F.col("blank") & F.col("_rec").isNull())
-        .select("*", *[F.col("_rec").getField(f).alias(f) for f in EVENT_FIELDS])
-        .drop("_rec")
+        .select(*cols, "blank", "malformed", *[F.col("_rec").getField(f).alias(f) for f in EVENT_FIELDS])
     )
 
 

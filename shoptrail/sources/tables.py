@@ -17,9 +17,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster when the scan yields fewer
+    partitions than there are cores.
+
+    Parsing raw lines is CPU-bound and runs before any shuffle, so a file
+    written as one large row group would otherwise be parsed by one task. At
+    scale the scan already has many more splits than cores and this is a
+    no-op.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw landed lines: file_id, line_no, line."""
-    return read_table(spark, tables_dir, EVENT_LINES)
+    return spread(read_table(spark, tables_dir, EVENT_LINES))
 
 
 def landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
