@@ -19,11 +19,7 @@ def user_days(silver: DataFrame) -> DataFrame:
     ).agg(F.max(F.col("event_type") == "purchase").alias("bought"))
 
 
-def _day_grid(ud: DataFrame) -> DataFrame:
-    bounds = ud.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    return bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi")).alias("day")
-    )
+ROLLING_WINDOWS = (("dau", 1), ("wau", 7), ("mau", 28))
 
 
 def rolling_active_users(silver: DataFrame) -> DataFrame:
@@ -31,28 +27,36 @@ def rolling_active_users(silver: DataFrame) -> DataFrame:
 
     For each user, an active day covers itself and the next L-1 days, up to
     the user's next active day, so coverage intervals never overlap and a
-    running sum of interval starts minus ends counts distinct users.
+    running sum of interval starts minus ends counts distinct users. All three
+    windows come from one table of per-day changes; the running sums then
+    run over calendar days only.
     """
     ud = user_days(silver).select("user_id", "day")
     nxt = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
     ud = ud.withColumn("next_day", nxt)
-    grid = _day_grid(ud)
-    out = grid
-    for name, length in (("dau", 1), ("wau", 7), ("mau", 28)):
+    zeros = [F.lit(0)] * len(ROLLING_WINDOWS)
+    changes = [F.struct(F.col("day").alias("d"), F.lit(True).alias("active"), *[F.lit(1).alias(n) for n, _ in ROLLING_WINDOWS])]
+    for i, (name, length) in enumerate(ROLLING_WINDOWS):
         end = F.least(F.date_add("day", length), F.coalesce("next_day", F.date_add("day", length)))
-        delta = ud.select("day", F.lit(1).alias("d")).unionByName(
-            ud.select(end.alias("day"), F.lit(-1).alias("d"))
-        )
-        per_day = delta.groupBy("day").agg(F.sum("d").alias("d"))
-        running = grid.join(per_day, "day", "left").select(
-            "day",
-            F.sum(F.coalesce("d", F.lit(0)))
-            .over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
-            .cast("long")
-            .alias(name),
+        deltas = list(zeros)
+        deltas[i] = F.lit(-1)
+        changes.append(
+            F.struct(end.alias("d"), F.lit(False).alias("active"), *[c.alias(n) for c, (n, _) in zip(deltas, ROLLING_WINDOWS)])
         )
-        out = out.join(running, "day")
-    return out.select("day", "dau", "wau", "mau")
+    per_day = (
+        ud.select(F.explode(F.array(*changes)).alias("c"))
+        .groupBy(F.col("c.d").alias("day"))
+        .agg(F.max("c.active").alias("active"), *[F.sum(f"c.{n}").alias(n) for n, _ in ROLLING_WINDOWS])
+    )
+    bounds = per_day.where("active").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    grid = bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("day"))
+    # Calendar days only: one row per day of the event range.
+    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    joined = grid.join(per_day, "day", "left")
+    return joined.select(
+        "day",
+        *[F.sum(F.coalesce(n, F.lit(0))).over(running).cast("long").alias(n) for n, _ in ROLLING_WINDOWS],
+    )
 
 
 def retention_cohorts(silver: DataFrame, max_offset: int = 13) -> DataFrame:

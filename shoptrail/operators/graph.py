@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.ordered import time_bucket, with_previous
+from shoptrail.operators.ordered import consecutive_pair_counts, time_bucket
 from shoptrail.operators.sessions import NAVIGATION_ORDER, navigation_rows
 from shoptrail.session import shared_dir
 
@@ -24,7 +24,8 @@ def identity_clusters(silver: DataFrame, max_rounds: int = 200) -> DataFrame:
     pointer-jumping step per round to shorten long chains.
     """
     shared_dir(silver.sparkSession)
-    edges = silver.select("user_id", "session_id").distinct()
+    # Distinct (user, session) pairs, stored once: every later step reads them.
+    edges = silver.select("user_id", "session_id").distinct().checkpoint()
     shared = (
         edges.groupBy("session_id")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -54,7 +55,7 @@ def identity_clusters(silver: DataFrame, max_rounds: int = 200) -> DataFrame:
         labels = new
         if changed == 0:
             break
-    users = silver.select("user_id").distinct()
+    users = edges.select("user_id").distinct()
     assigned = users.join(labels, "user_id", "left").select(
         "user_id", F.coalesce("label", "user_id").alias("cluster_id")
     )
@@ -125,17 +126,17 @@ def co_purchase_rules(silver: DataFrame, min_together: int = 2) -> DataFrame:
 def navigation_edges(nav: DataFrame) -> DataFrame:
     """Weighted edges between consecutive different products viewed in a session."""
     views = nav.where((F.col("event_type") == "page_view") & F.col("product_id").isNotNull())
-    prev = with_previous(
-        views.select("session_id", "product_id", *NAVIGATION_ORDER),
+    pairs = consecutive_pair_counts(
+        views,
         group=["session_id"],
         order=NAVIGATION_ORDER,
-        values=["product_id"],
+        value="product_id",
         bucket=time_bucket(F.col("event_ts")),
     )
-    return (
-        prev.where(F.col("has_prev") & (F.col("prev_product_id") != F.col("product_id")))
-        .groupBy(F.col("prev_product_id").alias("src"), F.col("product_id").alias("dst"))
-        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    return pairs.where(F.col("prev_product_id") != F.col("product_id")).select(
+        F.col("prev_product_id").alias("src"),
+        F.col("product_id").alias("dst"),
+        F.col("pairs").cast("double").alias("weight"),
     )
 
 
@@ -154,6 +155,7 @@ def pagerank(
     values brought to the driver are two sums per iteration.
     """
     shared_dir(nodes.sparkSession)
+    edges = edges.checkpoint()
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     flagged = (
         nodes.join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("_has_out")), "node", "left")

@@ -2,10 +2,11 @@
 
 A window partitioned by a session or user puts all of that key's rows in one
 task, so a single hot key (a crawler, a load test) stalls the stage. Here a
-group is split into time buckets: the window runs per (group, bucket), and the
-first row of each bucket is stitched to the last row of the group's previous
-bucket through a table with one row per (group, bucket). That table's per-group
-size is bounded by the group's time span, not by its row count.
+group is split into time buckets: rows are shuffled once by (group, bucket),
+ordered work runs per bucket, and what crosses a bucket boundary is carried by
+a summary with one row per (group, bucket). That summary's size per group is
+bounded by the group's time span, not by its row count. Every branch reads the
+same shuffle, so the input is computed once.
 """
 
 from __future__ import annotations
@@ -22,58 +23,101 @@ def time_bucket(ts: Column, seconds: int = BUCKET_SECONDS) -> Column:
     return F.floor(F.unix_micros(ts) / (seconds * 1_000_000)).cast("long")
 
 
-def with_previous(
-    df: DataFrame,
-    group: list[str],
-    order: list[str],
-    values: list[str],
-    bucket: Column,
-    prefix: str = "prev_",
+def bucketed(df: DataFrame, group: list[str], bucket: Column) -> DataFrame:
+    """Add the bucket column ``_b`` and shuffle once by (group, bucket)."""
+    return df.withColumn("_b", bucket).repartition(*group, "_b")
+
+
+def _row(order: list[str], value: str) -> Column:
+    """A struct that sorts like ``order`` and carries ``value`` last."""
+    return F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], F.col(value).alias("_v"))
+
+
+def consecutive_pair_counts(
+    df: DataFrame, group: list[str], order: list[str], value: str, bucket: Column
 ) -> DataFrame:
-    """Add ``prev_<v>`` for each value column and ``has_prev``.
+    """How often ``<value>`` b directly follows a within a group under the
+    total order ``order``: rows (``prev_<value>``, ``<value>``, ``pairs``).
 
-    ``prev_<v>`` is the value on the previous row of the same group under the
-    total order ``order``. ``bucket`` must be non-decreasing in that order
-    (for example a time bucket of its leading timestamp).
+    ``bucket`` must be non-decreasing in ``order``. Pairs inside a bucket are
+    counted from a window over the bucket and reduced to one row per bucket
+    holding those counts and the bucket's first and last rows; a window over
+    each group's bucket rows then adds the pairs that cross buckets. The plan
+    is one line of stages, so the input is read once, and no stage holds more
+    than one bucket of a group's rows.
     """
-    d = df.withColumn("_b", bucket)
+    prev_name = f"prev_{value}"
+    b = bucketed(df.select(*group, *order, value), group, bucket)
     w = Window.partitionBy(*group, "_b").orderBy(*order)
-    d = d.withColumn("_first", F.lag(F.lit(1)).over(w).isNull())
-    for v in values:
-        d = d.withColumn(prefix + v, F.lag(v).over(w))
-    # The bucket's last row is its largest (order..., values...) tuple.
-    last_row = F.struct(
-        *[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)],
-        *[F.col(v).alias(f"_v{i}") for i, v in enumerate(values)],
+    marked = b.select(
+        *group,
+        "_b",
+        _row(order, value).alias("_r"),
+        F.col(value),
+        F.lag(F.col(value)).over(w).alias(prev_name),
+        F.lag(F.lit(1)).over(w).isNull().alias("_first"),
+    )
+    per_pair = marked.groupBy(*group, "_b", "_first", prev_name, value).agg(
+        F.count(F.lit(1)).alias("n"), F.min("_r").alias("_lo"), F.max("_r").alias("_hi")
+    )
+    inner = F.struct(F.col(prev_name).alias("a"), F.col(value).alias("b"), F.col("n").alias("n"))
+    per_bucket = per_pair.groupBy(*group, "_b").agg(
+        F.min("_lo").alias("_lo"),
+        F.max("_hi").alias("_hi"),
+        F.collect_list(F.when(~F.col("_first"), inner)).alias("_pairs"),
     )
-    last = d.groupBy(*group, "_b").agg(F.max(last_row).alias("_last"))
     wb = Window.partitionBy(*group).orderBy("_b")
-    edges = last.withColumn("_prev_last", F.lag("_last").over(wb)).select(*group, "_b", "_prev_last")
-    d = d.join(edges, [*group, "_b"])
-    for i, v in enumerate(values):
-        d = d.withColumn(
-            prefix + v,
-            F.when(F.col("_first"), F.col("_prev_last").getField(f"_v{i}")).otherwise(
-                F.col(prefix + v)
-            ),
-        )
-    has_prev = ~F.col("_first") | F.col("_prev_last").isNotNull()
-    return d.withColumn("has_prev", has_prev).drop("_first", "_prev_last")
-
-
-def running_count(df: DataFrame, group: list[str], order: list[str], flag: str, name: str) -> DataFrame:
-    """Add ``name``: the number of rows with ``flag`` true up to and including
-    this row within the group, in ``order``. Needs the ``_b`` bucket column
-    left by :func:`with_previous`."""
-    w = Window.partitionBy(*group, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    d = df.withColumn("_run", F.sum(F.col(flag).cast("long")).over(w))
-    per_bucket = df.groupBy(*group, "_b").agg(F.sum(F.col(flag).cast("long")).alias("_in_b"))
-    wb = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.withColumn("_off", F.coalesce(F.sum("_in_b").over(wb), F.lit(0))).select(
-        *group, "_b", "_off"
+    per_bucket = per_bucket.withColumn("_prev_hi", F.lag("_hi").over(wb))
+    prev_last = F.col("_prev_hi")
+    crossing = F.when(
+        prev_last.isNotNull(),
+        F.array(F.struct(prev_last.getField("_v").alias("a"), F.col("_lo._v").alias("b"), F.lit(1).cast("long").alias("n"))),
+    ).otherwise(F.array().cast("array<struct<a:string,b:string,n:bigint>>"))
+    pairs = per_bucket.select(F.explode(F.concat(F.col("_pairs"), crossing)).alias("p"))
+    return pairs.groupBy(F.col("p.a").alias(prev_name), F.col("p.b").alias(value)).agg(
+        F.sum("p.n").alias("pairs")
+    )
+
+
+def gap_session_fragments(
+    df: DataFrame, group: list[str], ts: str, gap_micros: int, bucket: Column, measures: dict[str, Column]
+) -> DataFrame:
+    """Number gap-separated sessions within each group and aggregate them.
+
+    A session starts at a group's first row and at every row whose time is
+    more than ``gap_micros`` after the previous row's. Returns one row per
+    (group, ``session_seq``) with ``session_start``, ``session_end`` and the
+    ``measures`` (name -> aggregate Column whose partial results can be
+    summed, such as counts and sums).
+
+    Within a bucket, rows are cut into fragments at internal gaps and each
+    fragment is aggregated. Fragments are then few (per group, about one per
+    bucket plus one per session), so a window over a group's fragments in
+    order numbers the sessions: a fragment opens a session when it follows an
+    internal gap or when the gap from the previous fragment's end is too long.
+    The plan is one line of stages: no branch re-reads the input.
+    """
+    b = bucketed(df, group, bucket)
+    w = Window.partitionBy(*group, "_b").orderBy(ts)
+    prev = F.lag(ts).over(w)
+    cut = prev.isNotNull() & ((F.unix_micros(ts) - F.unix_micros(prev)) > gap_micros)
+    run = w.rowsBetween(Window.unboundedPreceding, 0)
+    cuts = b.withColumn("_cut", cut.cast("int")).withColumn("_frag", F.sum("_cut").over(run))
+    frags = cuts.groupBy(*group, "_b", "_frag").agg(
+        F.min(ts).alias("_start"), F.max(ts).alias("_end"), *[m.alias(n) for n, m in measures.items()]
+    )
+    wf = Window.partitionBy(*group).orderBy("_b", "_frag")
+    prev_end = F.lag("_end").over(wf)
+    opens = (
+        prev_end.isNull()
+        | (F.col("_frag") > 0)
+        | ((F.unix_micros("_start") - F.unix_micros(prev_end)) > gap_micros)
+    ).cast("long")
+    numbered = frags.withColumn("_opens", opens).withColumn(
+        "session_seq", F.sum("_opens").over(wf.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
     )
-    return (
-        d.join(offsets, [*group, "_b"])
-        .withColumn(name, F.col("_off") + F.col("_run"))
-        .drop("_run", "_off")
+    return numbered.groupBy(*group, "session_seq").agg(
+        F.min("_start").alias("session_start"),
+        F.max("_end").alias("session_end"),
+        *[F.sum(n).alias(n) for n in measures],
     )

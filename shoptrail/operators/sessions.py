@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import guarded_ratio, whole_seconds_between
-from shoptrail.operators.ordered import running_count, time_bucket, with_previous
+from shoptrail.operators.ordered import consecutive_pair_counts, gap_session_fragments, time_bucket
 from shoptrail.operators.relational import filter_present, small_side, type_count
 
 # Session length buckets: label and inclusive lower bound, ascending.
@@ -190,17 +190,17 @@ def event_transition_counts(nav: DataFrame) -> DataFrame:
 
     ``nav`` is :func:`navigation_rows` output.
     """
-    prev = with_previous(
-        nav.select("session_id", "event_type", *NAVIGATION_ORDER),
+    pairs = consecutive_pair_counts(
+        nav,
         group=["session_id"],
         order=NAVIGATION_ORDER,
-        values=["event_type"],
+        value="event_type",
         bucket=time_bucket(F.col("event_ts")),
     )
-    return (
-        prev.where("has_prev")
-        .groupBy(F.col("prev_event_type").alias("from_type"), F.col("event_type").alias("to_type"))
-        .agg(F.count(F.lit(1)).alias("transitions"))
+    return pairs.select(
+        F.col("prev_event_type").alias("from_type"),
+        F.col("event_type").alias("to_type"),
+        F.col("pairs").alias("transitions"),
     )
 
 
@@ -211,24 +211,18 @@ def sessionize_by_inactivity(silver: DataFrame, gap_minutes: int = 30) -> DataFr
     previous row exceeds ``gap_minutes`` (exactly the gap continues it).
     """
     rows = _timed(silver).select("user_id", "event_ts", "event_type", "revenue")
-    prev = with_previous(
+    out = gap_session_fragments(
         rows,
         group=["user_id"],
-        order=["event_ts"],
-        values=["event_ts"],
-        bucket=time_bucket(F.col("event_ts")),
+        ts="event_ts",
+        gap_micros=gap_minutes * 60 * 1_000_000,
+        bucket=time_bucket(F.col("event_ts"), 3600),
+        measures={
+            "events": F.count(F.lit(1)),
+            "purchases": type_count("purchase"),
+            "revenue": F.sum("revenue"),
+        },
     )
-    gap_micros = gap_minutes * 60 * 1_000_000
-    starts = prev.withColumn(
-        "_start",
-        ~F.col("has_prev")
-        | ((F.unix_micros("event_ts") - F.unix_micros("prev_event_ts")) > gap_micros),
-    )
-    numbered = running_count(starts, ["user_id"], ["event_ts"], "_start", "session_seq")
-    return numbered.groupBy("user_id", F.col("session_seq").cast("int").alias("session_seq")).agg(
-        F.min("event_ts").alias("session_start"),
-        F.max("event_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        type_count("purchase").alias("purchases"),
-        F.sum("revenue").alias("revenue"),
+    return out.select(
+        "user_id", "session_seq", "session_start", "session_end", "events", "purchases", "revenue"
     )

@@ -7,7 +7,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from shoptrail.operators import graph, sketches
-from shoptrail.operators.ordered import running_count, time_bucket, with_previous
+from shoptrail.operators.ordered import consecutive_pair_counts, gap_session_fragments, time_bucket
 
 BASE = datetime.datetime(2026, 2, 5, 0, 0)
 
@@ -23,23 +23,46 @@ def _events(seed=7, n=3000):
     return rows
 
 
-def test_with_previous_and_running_count(spark):
+def test_consecutive_pair_counts_match_sorted_groups(spark):
     rows = _events()
     df = spark.createDataFrame(rows, "g string, ts timestamp, seq long, v string")
-    out = with_previous(df, ["g"], ["ts", "seq"], ["v"], time_bucket(F.col("ts"), 600))
-    out = out.withColumn("start", ~F.col("has_prev") | (F.col("v").isNull()))
-    out = running_count(out, ["g"], ["ts", "seq"], "start", "n")
-    got = {r.seq: (r.has_prev, r.prev_v, r.n) for r in out.collect()}
+    got = consecutive_pair_counts(df, ["g"], ["ts", "seq"], "v", time_bucket(F.col("ts"), 600))
     by_group = defaultdict(list)
     for g, ts, seq, v in rows:
         by_group[g].append((ts, seq, v))
+    want = defaultdict(int)
+    for items in by_group.values():
+        items.sort(key=lambda x: (x[0], x[1]))
+        for i in range(1, len(items)):
+            want[(items[i - 1][2], items[i][2])] += 1
+    assert {(r.prev_v, r.v): r.pairs for r in got.collect()} == dict(want)
+
+
+def test_gap_sessions_match_a_sequential_scan(spark):
+    rows = _events(n=4000)
+    df = spark.createDataFrame(rows, "g string, ts timestamp, seq long, v string")
+    gap = 5 * 60 * 1_000_000
+    got = gap_session_fragments(
+        df, ["g"], "ts", gap, time_bucket(F.col("ts"), 900),
+        {"events": F.count(F.lit(1)), "a_rows": F.count_if(F.col("v") == "a")},
+    )
+    got = {(r.g, r.session_seq): (r.session_start, r.session_end, r.events, r.a_rows) for r in got.collect()}
+    want = {}
+    by_group = defaultdict(list)
+    for g, ts, seq, v in rows:
+        by_group[g].append((ts, v))
     for g, items in by_group.items():
-        items.sort()
-        count = 0
-        for i, (ts, seq, v) in enumerate(items):
-            prev = items[i - 1][2] if i else None
-            count += 1 if (i == 0 or v is None) else 0
-            assert got[seq] == (i > 0, prev, count), (g, seq)
+        items.sort(key=lambda x: x[0])
+        n = 0
+        for i, (ts, v) in enumerate(items):
+            if i == 0 or (ts - items[i - 1][0]).total_seconds() * 1_000_000 > gap:
+                n += 1
+                want[(g, n)] = [ts, ts, 0, 0]
+            cur = want[(g, n)]
+            cur[1] = ts
+            cur[2] += 1
+            cur[3] += 1 if v == "a" else 0
+    assert got == {k: tuple(v) for k, v in want.items()}
 
 
 def _components(pairs):
