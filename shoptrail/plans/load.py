@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.cleaning import clean_events
 from shoptrail.plans import catalog
-from shoptrail.schemas import CLEAN_COLUMNS
+from shoptrail.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
 from shoptrail.session import use_utc
 from shoptrail.sources.raw_files import read_landed_lines
 from shoptrail.sources.sinks import BATCH_KEY, read_clean, write_clean
@@ -99,9 +99,7 @@ def incremental_load(
     table = catalog.register_silver(spark, analytics, clean_root, batched=True)
     if not paths:
         catalog.recover_partitions(spark, table)
-        return spark.createDataFrame([], read_clean(spark, clean_root, batched=True).schema).select(
-            *CLEAN_COLUMNS
-        )
+        return spark.createDataFrame([], CLEAN_SCHEMA)
     last = done.agg(F.max("batch_id")).first()[0]
     batch_id = (last or 0) + 1
     clean = clean_events(read_landed_lines(spark, paths=paths))

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.operators import activity, cleaning, graph, quality, reports, sessions, sketches
+from shoptrail.operators import activity, cleaning, graph, learning, quality, reports, sessions, sketches
 from shoptrail.operators.relational import preview_rows, small_side
 from shoptrail.plans import maintenance
-from shoptrail.session import fresh_dir, use_utc
+from shoptrail.session import fresh_dir, shared_dir, use_utc
 from shoptrail.sources import raw_files, sinks, tables
 
 
@@ -379,3 +379,24 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     bad = quality.quarantine_bad_lines(_lines(spark, tables_dir))
     sinks.write_quarantine(bad, f"{root}/clean")
     return spark.read.parquet(sinks.quarantine_root(f"{root}/clean"))
+
+
+# --- models ------------------------------------------------------------------------
+
+
+def purchase_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase chance of each recent session, from a model of past sessions."""
+    shared_dir(spark)
+    return learning.purchase_propensity_model(_silver(spark, tables_dir))
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top ten products per user by collaborative filtering on implicit feedback."""
+    shared_dir(spark)
+    return learning.product_recommendations(_silver(spark, tables_dir))
+
+
+def user_behaviour_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Behavioural segments of users by activity mix and spend."""
+    shared_dir(spark)
+    return learning.user_behaviour_segments(_silver(spark, tables_dir))
