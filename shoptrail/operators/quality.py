@@ -143,7 +143,9 @@ def _json_kind(value: Column) -> Column:
         .when(t.startswith("OBJECT"), "object")
         .when(t.startswith("ARRAY"), "array")
         .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-        .when(t.rlike(r"^DECIMAL\(\d+,0\)$"), "integer")
+        # Integers beyond the long range are stored as wide decimals of scale 0;
+        # a literal like 10.0 also loses its scale but stays narrow.
+        .when(t.rlike(r"^DECIMAL\((19|[2-3][0-9]),0\)$"), "integer")
         .otherwise("fractional")
     )
 
