@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.relational import filter_present
+from shoptrail.session import materialize
 
 
 def user_days(silver: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def rolling_active_users(silver: DataFrame) -> DataFrame:
 
 def retention_cohorts(silver: DataFrame, max_offset: int = 13) -> DataFrame:
     """Day-N retention of users grouped by their first active day."""
-    ud = user_days(silver).select("user_id", "day")
+    ud = materialize(user_days(silver).select("user_id", "day"))
     ud = ud.withColumn("cohort_day", F.min("day").over(Window.partitionBy("user_id")))
     last_day = ud.agg(F.max("day")).scalar()
     active = (
@@ -105,9 +106,11 @@ def new_vs_returning_users(silver: DataFrame) -> DataFrame:
 
 def hourly_counts(silver: DataFrame) -> DataFrame:
     """Rows per UTC hour from the first to the last event hour, 0 when empty."""
-    per_hour = filter_present(silver, "event_ts").groupBy(
-        F.date_trunc("hour", "event_ts").alias("hour_start")
-    ).agg(F.count(F.lit(1)).alias("events"))
+    per_hour = materialize(
+        filter_present(silver, "event_ts")
+        .groupBy(F.date_trunc("hour", "event_ts").alias("hour_start"))
+        .agg(F.count(F.lit(1)).alias("events"))
+    )
     bounds = per_hour.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))
     grid = bounds.where(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start")

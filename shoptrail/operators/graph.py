@@ -64,19 +64,47 @@ def identity_clusters(silver: DataFrame, max_rounds: int = 200) -> DataFrame:
 
 
 def _session_items(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("product_id").isNotNull()).select("session_id", "product_id").distinct()
+    """Distinct (session, product) pairs, checkpointed: several steps read them."""
+    shared_dir(rows.sparkSession)
+    return (
+        rows.where(F.col("product_id").isNotNull())
+        .select("session_id", "product_id")
+        .distinct()
+        .checkpoint()
+    )
+
+
+# Products per block when a session's product list is split for pairing.
+PAIR_BLOCK = 64
 
 
-def _pair_sessions(items: DataFrame) -> DataFrame:
-    """(product_a < product_b, sessions containing both).
+def _pair_sessions(items: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
+    """(product_a < product_b, sessions containing both) from distinct
+    (session, product) rows.
 
-    Pairs come from a join of each session's distinct products with
-    themselves; adaptive execution splits a skewed session across tasks.
+    A session with k products yields k(k-1)/2 pairs. To keep a hot session
+    (a crawler viewing the whole catalog) from landing in one task, its
+    products are hashed into ceil(k / block) blocks and the self-join runs on
+    (session, left block, right block): each block pair is its own join key,
+    so the session's pairs are spread over many tasks. A session with at most
+    ``block`` products is one block and is joined as it is.
     """
-    a = items.select("session_id", F.col("product_id").alias("product_a"))
-    b = items.select("session_id", F.col("product_id").alias("product_b"))
+    sizes = items.groupBy("session_id").agg(F.count(F.lit(1)).alias("_k"))
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("_k") / F.lit(block))).cast("int")
+    keyed = items.join(sizes, "session_id").withColumn("_nb", blocks).withColumn(
+        "_blk", F.pmod(F.xxhash64("product_id"), F.col("_nb")).cast("int")
+    )
+    others = F.sequence(F.lit(0), F.col("_nb") - 1)
+    left = keyed.select(
+        "session_id", F.col("product_id").alias("product_a"), F.col("_blk").alias("_i"),
+        F.explode(others).alias("_j"),
+    )
+    right = keyed.select(
+        "session_id", F.col("product_id").alias("product_b"), F.col("_blk").alias("_j"),
+        F.explode(others).alias("_i"),
+    )
     return (
-        a.join(b, "session_id")
+        left.join(right, ["session_id", "_i", "_j"])
         .where(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("sessions"))
@@ -102,13 +130,16 @@ def co_purchase_rules(silver: DataFrame, min_together: int = 2) -> DataFrame:
     total = baskets.scalar()
     per_product = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     pairs = _pair_sessions(items).where(F.col("sessions") >= min_together)
+    # Each unordered pair gives both rules, from one pass over the pairs.
     both_ways = pairs.select(
-        F.col("product_a").alias("antecedent"), F.col("product_b").alias("consequent"), "sessions"
-    ).unionByName(
-        pairs.select(
-            F.col("product_b").alias("antecedent"), F.col("product_a").alias("consequent"), "sessions"
-        )
-    )
+        F.explode(
+            F.array(
+                F.struct(F.col("product_a").alias("antecedent"), F.col("product_b").alias("consequent")),
+                F.struct(F.col("product_b").alias("antecedent"), F.col("product_a").alias("consequent")),
+            )
+        ).alias("rule"),
+        "sessions",
+    ).select("rule.antecedent", "rule.consequent", "sessions")
     ante = per_product.select(F.col("product_id").alias("antecedent"), F.col("n").alias("n_a"))
     cons = per_product.select(F.col("product_id").alias("consequent"), F.col("n").alias("n_c"))
     rules = both_ways.join(ante, "antecedent").join(cons, "consequent")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import whole_seconds_between
 from shoptrail.functions.parsing import is_blank, iso_instant, strict_record
-from shoptrail.operators.cleaning import clean_events, parse_lines
+from shoptrail.operators.cleaning import CLEANING_STEPS, clean_events, parse_lines
 from shoptrail.operators.relational import small_side
 from shoptrail.schemas import CLEAN_COLUMNS, EVENT_TYPES, HOUR_KEYS, PRICED_TYPES, REQUIRED_FIELDS
 
@@ -69,23 +69,31 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
 
 
 def data_quality_scorecard(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Daily defect counts by landing day (UTC date of the file's landed_at)."""
+    """Daily defect counts by landing day (UTC date of the file's landed_at).
+
+    One pass: every non-blank line is parsed once, the cleaning steps run as
+    projections with a ``clean`` flag instead of a filter, and all counts are
+    taken per file before the (much smaller) per-file rows meet the manifest.
+    """
     parsed = parse_lines(lines).where(~F.col("blank"))
-    clean = clean_events(lines, keep=("file_id",))
-    raw_per_file = parsed.groupBy("file_id").agg(
+    missing = _missing_reason()
+    flagged = parsed.withColumn("_incomplete", ~F.col("malformed") & missing.isNotNull()).withColumn(
+        "_clean", ~F.col("malformed") & missing.isNull()
+    )
+    for step in CLEANING_STEPS[1:]:
+        flagged = flagged.transform(step)
+    clean = F.col("_clean")
+    priced = clean & F.col("event_type").isin(*PRICED_TYPES)
+    per_file = flagged.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("malformed")).alias("malformed"),
-        F.count_if(~F.col("malformed") & _missing_reason().isNotNull()).alias("incomplete"),
-    )
-    priced = F.col("event_type").isin(*PRICED_TYPES)
-    clean_per_file = clean.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("clean_rows"),
-        F.count_if(F.col("event_ts").isNull()).alias("null_event_ts"),
-        F.count_if(~F.col("event_type").isin(*EVENT_TYPES)).alias("unknown_type"),
+        F.count_if("_incomplete").alias("incomplete"),
+        F.count_if(clean).alias("clean_rows"),
+        F.count_if(clean & F.col("event_ts").isNull()).alias("null_event_ts"),
+        F.count_if(clean & ~F.col("event_type").isin(*EVENT_TYPES)).alias("unknown_type"),
         F.count_if(priced & F.col("quantity").isNull()).alias("bad_quantity"),
         F.count_if(priced & F.col("price").isNull()).alias("bad_price"),
     )
-    per_file = raw_per_file.join(clean_per_file, "file_id", "left").na.fill(0)
     days = files.select("file_id", F.to_date("landed_at").alias("landing_day"))
     return per_file.join(days, "file_id").groupBy("landing_day").agg(
         *[

@@ -23,6 +23,7 @@ from shoptrail.operators.relational import (
     type_count,
 )
 from shoptrail.schemas import HOUR_KEYS, PRICED_TYPES
+from shoptrail.session import materialize
 
 # --- the five reports the shop runs after every load ------------------------
 
@@ -137,7 +138,7 @@ def product_daily_metrics(silver: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def category_revenue_share(silver: DataFrame) -> DataFrame:
     """Each category's share of its day's purchase revenue."""
-    per_cat = (
+    per_cat = materialize(
         filter_present(filter_event_type(silver, "purchase"), "revenue", "event_ts", "category")
         .groupBy(F.col("event_date").alias("event_day"), "category")
         .agg(F.sum("revenue").alias("revenue"))
@@ -276,7 +277,7 @@ def price_outliers(silver: DataFrame, k: float = 5.0) -> DataFrame:
     rows = filter_present(silver, "product_id", "price").where(
         F.col("event_type").isin(*PRICED_TYPES)
     )
-    weighted = rows.groupBy("product_id", "price").agg(F.count(F.lit(1)).alias("occurrences"))
+    weighted = materialize(rows.groupBy("product_id", "price").agg(F.count(F.lit(1)).alias("occurrences")))
     medians = weighted.groupBy("product_id").agg(
         F.expr("percentile(price, 0.5, occurrences)").alias("median_price")
     )
@@ -319,14 +320,14 @@ def top_customers_by_revenue(silver: DataFrame, k: int = 100) -> DataFrame:
 def crawler_user_detection(silver: DataFrame, min_share: float = 0.05) -> DataFrame:
     """Users with at least ``min_share`` of a day's events, with their page-view share."""
     timed = filter_present(silver, "event_ts")
-    per_user = timed.groupBy("user_id", F.col("event_date").alias("event_day")).agg(
-        F.count(F.lit(1)).alias("events"),
-        type_count("page_view").alias("page_views"),
+    per_user = materialize(
+        timed.groupBy("user_id", F.col("event_date").alias("event_day")).agg(
+            F.count(F.lit(1)).alias("events"),
+            type_count("page_view").alias("page_views"),
+        )
     )
     per_day = small_side(
-        timed.groupBy(F.col("event_date").alias("event_day")).agg(
-            F.count(F.lit(1)).alias("day_events")
-        )
+        per_user.groupBy("event_day").agg(F.sum("events").alias("day_events"))
     )
     return (
         per_user.join(per_day, "event_day")
@@ -363,13 +364,22 @@ def search_term_daily(silver: DataFrame) -> DataFrame:
 
 def search_to_purchase(silver: DataFrame) -> DataFrame:
     """Per term: searching sessions and those that purchased after their first search."""
-    first_search = search_terms(silver).groupBy("session_id", "term").agg(
-        F.min("event_ts").alias("first_search")
-    )
-    last_purchase = (
-        filter_present(filter_event_type(silver, "purchase"), "event_ts")
-        .groupBy("session_id")
-        .agg(F.max("event_ts").alias("last_purchase"))
+    # One pass: search rows keep their term, purchase rows a NULL term.
+    purchases = filter_present(filter_event_type(silver, "purchase"), "event_ts").withColumn(
+        "term", F.lit(None).cast("string")
+    )
+    rows = materialize(
+        search_terms(silver)
+        .select("session_id", "term", "event_ts")
+        .unionByName(purchases.select("session_id", "term", "event_ts"))
+        .groupBy("session_id", "term")
+        .agg(F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"))
+    )
+    first_search = rows.where(F.col("term").isNotNull()).select(
+        "session_id", "term", F.col("first_ts").alias("first_search")
+    )
+    last_purchase = rows.where(F.col("term").isNull()).select(
+        "session_id", F.col("last_ts").alias("last_purchase")
     )
     joined = first_search.join(last_purchase, "session_id", "left")
     converted = F.col("last_purchase") > F.col("first_search")

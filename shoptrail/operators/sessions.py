@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.columns import guarded_ratio, whole_seconds_between
 from shoptrail.operators.ordered import consecutive_pair_counts, gap_session_fragments, time_bucket
 from shoptrail.operators.relational import filter_present, small_side, type_count
+from shoptrail.session import materialize
 
 # Session length buckets: label and inclusive lower bound, ascending.
 LENGTH_BUCKETS = (("1", 1), ("2-3", 2), ("4-7", 4), ("8-15", 8), ("16-31", 16), ("32+", 32))
@@ -111,7 +112,14 @@ def cart_abandonment(silver: DataFrame) -> DataFrame:
 
 def sequential_funnel(silver: DataFrame) -> DataFrame:
     """Sessions that viewed, then added to cart, then purchased, in time order."""
-    timed = _timed(silver).select("session_id", "event_type", "event_ts")
+    # Distinct (session, type, time) rows carry everything the funnel needs.
+    # Other event types only matter for the session's first time.
+    step = F.when(
+        F.col("event_type").isin("page_view", "add_to_cart", "purchase"), F.col("event_type")
+    ).otherwise(F.lit("other"))
+    timed = materialize(
+        _timed(silver).select("session_id", step.alias("event_type"), "event_ts").distinct()
+    )
     first = timed.groupBy("session_id").agg(
         F.min("event_ts").alias("first_ts"),
         F.min(F.when(F.col("event_type") == "page_view", F.col("event_ts"))).alias("first_view"),
@@ -151,19 +159,20 @@ def sequential_funnel(silver: DataFrame) -> DataFrame:
 
 def time_to_first_purchase(silver: DataFrame) -> DataFrame:
     """Per purchasing session: time from its first event to its first purchase."""
-    timed = _timed(silver).select("session_id", "event_type", "event_ts")
+    # Rows reduced to (session, time, purchase?) with counts, stored once.
+    per_time = materialize(
+        _timed(silver)
+        .groupBy("session_id", "event_ts")
+        .agg(F.count(F.lit(1)).alias("n"), F.max(F.col("event_type") == "purchase").alias("bought"))
+    )
     per_session = (
-        timed.groupBy("session_id")
+        per_time.groupBy("session_id")
         .agg(
             F.min("event_ts").alias("first_ts"),
-            F.min(F.when(F.col("event_type") == "purchase", F.col("event_ts"))).alias(
-                "first_purchase_ts"
-            ),
+            F.min(F.when(F.col("bought"), F.col("event_ts"))).alias("first_purchase_ts"),
         )
         .where(F.col("first_purchase_ts").isNotNull())
     )
-    # Count earlier rows from (session, time, count) so repeats collapse first.
-    per_time = timed.groupBy("session_id", "event_ts").agg(F.count(F.lit(1)).alias("n"))
     before = (
         per_time.join(per_session.select("session_id", "first_purchase_ts"), "session_id")
         .where(F.col("event_ts") < F.col("first_purchase_ts"))

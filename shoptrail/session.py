@@ -50,3 +50,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on whatever file system it names."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used for small intermediate results (aggregates) that several later steps
+    read, so the raw input behind them is parsed once. The stored copy
+    survives the loss of an executor.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()

@@ -140,3 +140,24 @@ def test_approx_distinct_within_three_percent(spark):
         assert abs(r.approx_users - users) / users <= 0.03
         sessions = len({i // 3 for i in range(users)})
         assert abs(r.approx_sessions - sessions) / sessions <= 0.03
+
+
+def test_pair_sessions_split_hot_sessions_exactly(spark):
+    from itertools import combinations
+
+    from shoptrail.operators.graph import _pair_sessions
+
+    rnd = random.Random(4)
+    # Made-up sessions: one crawler-like session over 300 products, many small ones.
+    items = {("hot", f"p{i:03d}") for i in range(300)}
+    items |= {(f"s{rnd.randrange(200)}", f"p{rnd.randrange(300):03d}") for _ in range(900)}
+    df = spark.createDataFrame(sorted(items), "session_id string, product_id string")
+    got = {(r.product_a, r.product_b): r.sessions for r in _pair_sessions(df, block=16).collect()}
+    by_session = defaultdict(set)
+    for s, p in items:
+        by_session[s].add(p)
+    want = defaultdict(int)
+    for products in by_session.values():
+        for a, b in combinations(sorted(products), 2):
+            want[(a, b)] += 1
+    assert got == dict(want)
