@@ -93,6 +93,14 @@ def preview_rows(df: DataFrame, n: int = 5) -> DataFrame:
     return df.limit(n)
 
 
+def project_over_aggregate(aggregated: DataFrame, *exprs) -> DataFrame:
+    """An aliased projection over an aggregate, as a query over a named subquery.
+
+    Catalyst inlines the subquery, so the projection runs in the aggregate's stage.
+    """
+    return aggregated.select(*exprs)
+
+
 def rate(num: str, den: str) -> Column:
     """Guarded ratio of two count columns."""
     return guarded_ratio(F.col(num), F.col(den))

@@ -16,6 +16,7 @@ from shoptrail.functions.columns import guarded_ratio
 from shoptrail.operators.relational import (
     filter_event_type,
     filter_present,
+    project_over_aggregate,
     rate,
     small_side,
     sort_ascending,
@@ -40,7 +41,8 @@ def conversion_funnel(silver: DataFrame, limit: int = 1000) -> DataFrame:
         type_count("purchase").alias("purchases"),
     )
     ranked = top_k(counts, "views", limit, tiebreak=("product_id",))
-    return ranked.select(
+    return project_over_aggregate(
+        ranked,
         "product_id",
         "views",
         "adds",

@@ -14,7 +14,7 @@ from shoptrail.plans import catalog
 from shoptrail.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
 from shoptrail.session import use_utc
 from shoptrail.sources.raw_files import read_landed_lines
-from shoptrail.sources.sinks import BATCH_KEY, read_clean, write_clean
+from shoptrail.sources.sinks import BATCH_KEY, read_silver, write_silver
 
 log = logging.getLogger("shoptrail.load")
 
@@ -48,7 +48,7 @@ def load_landed_files(
     if not lines.isEmpty():
         clean = clean_events(observed)
         log.info("clean schema: %s", clean.schema.simpleString())
-        write_clean(clean, clean_root)
+        write_silver(clean, clean_root)
         raw_lines = int(seen.get["lines"])
     log.info("raw lines read: %d", raw_lines)
     raw_table = catalog.register_bronze(spark, staging, landing_root)
@@ -103,7 +103,7 @@ def incremental_load(
     last = done.agg(F.max("batch_id")).first()[0]
     batch_id = (last or 0) + 1
     clean = clean_events(read_landed_lines(spark, paths=paths))
-    write_clean(clean, clean_root, batch_id=batch_id)
+    write_silver(clean, clean_root, batch_id=batch_id)
     (
         new_files.select(
             "file_id", F.lit(batch_id).cast("long").alias("batch_id"),
@@ -114,7 +114,7 @@ def incremental_load(
     )
     catalog.recover_partitions(spark, table)
     return (
-        read_clean(spark, clean_root, batched=True)
+        read_silver(spark, clean_root, batched=True)
         .where(F.col(BATCH_KEY) == batch_id)
         .select(*CLEAN_COLUMNS)
     )

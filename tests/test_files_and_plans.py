@@ -78,7 +78,7 @@ def test_incremental_load_skips_committed_and_reruns_clean(spark, scratch):
     first = load.incremental_load(spark, *args).count()
     assert first == 14
     assert load.incremental_load(spark, *args).count() == 0
-    assert sinks.read_clean(spark, f"{scratch}/clean", batched=True).count() == 14
+    assert sinks.read_silver(spark, f"{scratch}/clean", batched=True).count() == 14
 
 
 def test_stream_replays_a_batch_without_duplicates(spark, scratch):
@@ -90,13 +90,13 @@ def test_stream_replays_a_batch_without_duplicates(spark, scratch):
             raise RuntimeError("made-up crash after the write, before the commit")
 
     try:
-        ingest.run_clean_ingest(spark, f"{scratch}/landing", f"{scratch}/clean", f"{scratch}/ckpt", "test-stream",
+        ingest.ingest_new_files(spark, f"{scratch}/landing", f"{scratch}/clean", f"{scratch}/ckpt", "test-stream",
                                 after_write=crash, max_files_per_trigger=1)
     except Exception:
         pass
-    ingest.run_clean_ingest(spark, f"{scratch}/landing", f"{scratch}/clean", f"{scratch}/ckpt", "test-stream",
+    ingest.ingest_new_files(spark, f"{scratch}/landing", f"{scratch}/clean", f"{scratch}/ckpt", "test-stream",
                             max_files_per_trigger=1)
-    got = sinks.read_clean(spark, f"{scratch}/clean", batched=True).select(*CLEAN_COLUMNS)
+    got = sinks.read_silver(spark, f"{scratch}/clean", batched=True).select(*CLEAN_COLUMNS)
     assert _bag(got) == _bag(cleaning.clean_events(lines_frame(spark, GOLDEN)))
 
 
@@ -115,7 +115,7 @@ def test_reports_push_filters_prune_columns_and_avoid_python(spark, data_root):
 
 def test_hour_range_scan_reads_only_its_partitions(spark, scratch):
     silver = cleaning.clean_events(lines_frame(spark, GOLDEN))
-    sinks.write_clean(silver, f"{scratch}/clean")
+    sinks.write_silver(silver, f"{scratch}/clean")
     _, analytics = catalog.create_namespaces(spark, "test-range")
     table = catalog.register_silver(spark, analytics, f"{scratch}/clean")
     catalog.recover_partitions(spark, table)
