@@ -1,7 +1,7 @@
 """Graph analytics over sessions: identity stitching, co-occurrence, PageRank.
 
 Iterative algorithms run as DataFrame joins and aggregates and cut their
-lineage with ``checkpoint()`` into the session's shared checkpoint folder.
+lineage by storing each round as a table in the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.ordered import consecutive_pair_counts, time_bucket
 from shoptrail.operators.sessions import NAVIGATION_ORDER, navigation_rows
-from shoptrail.session import shared_dir
+from shoptrail.session import materialize, shared_dir
 
 
 def identity_clusters(silver: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -25,15 +25,15 @@ def identity_clusters(silver: DataFrame, max_rounds: int = 200) -> DataFrame:
     """
     shared_dir(silver.sparkSession)
     # Distinct (user, session) pairs, stored once: every later step reads them.
-    edges = silver.select("user_id", "session_id").distinct().checkpoint()
+    edges = materialize(silver.select("user_id", "session_id").distinct(), "user-sessions")
     shared = (
         edges.groupBy("session_id")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= 2)
         .select("session_id")
     )
-    links = edges.join(shared, "session_id").checkpoint()
-    labels = links.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint()
+    links = materialize(edges.join(shared, "session_id"), "shared-links")
+    labels = materialize(links.select("user_id").distinct().withColumn("label", F.col("user_id")), "labels")
     for _ in range(max_rounds):
         by_session = links.join(labels, "user_id").groupBy("session_id").agg(
             F.min("label").alias("label")
@@ -45,7 +45,7 @@ def identity_clusters(silver: DataFrame, max_rounds: int = 200) -> DataFrame:
         jumped = by_user.join(hop, "label", "left").select(
             "user_id", F.least("label", F.coalesce("label2", "label")).alias("label")
         )
-        new = jumped.checkpoint()
+        new = materialize(jumped, "labels")
         changed = (
             new.join(labels.withColumnRenamed("label", "old"), "user_id")
             .where(F.col("label") != F.col("old"))
@@ -64,13 +64,11 @@ def identity_clusters(silver: DataFrame, max_rounds: int = 200) -> DataFrame:
 
 
 def _session_items(rows: DataFrame) -> DataFrame:
-    """Distinct (session, product) pairs, checkpointed: several steps read them."""
+    """Distinct (session, product) pairs, stored once: several steps read them."""
     shared_dir(rows.sparkSession)
-    return (
-        rows.where(F.col("product_id").isNotNull())
-        .select("session_id", "product_id")
-        .distinct()
-        .checkpoint()
+    return materialize(
+        rows.where(F.col("product_id").isNotNull()).select("session_id", "product_id").distinct(),
+        "session-items",
     )
 
 
@@ -177,61 +175,61 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-10,
     max_iter: int = 500,
+    check_every: int = 10,
 ) -> DataFrame:
     """PageRank of ``nodes`` (column ``node``) over weighted ``edges`` (src, dst, weight).
 
     Nodes without out-edges spread their score evenly over all nodes, so the
-    scores sum to 1. Each iteration is one join and aggregate, checkpointed;
-    it stops when the L1 change of the scores falls below ``tol``. The only
-    values brought to the driver are two sums per iteration.
+    scores sum to 1. Each iteration is one join and aggregate, stored as a
+    table; the dangling mass enters the next iteration as a scalar subquery
+    over that table. Every ``check_every`` iterations the L1 change of the
+    scores is checked against ``tol``: that sum is the only value brought to
+    the driver.
     """
     shared_dir(nodes.sparkSession)
-    edges = edges.checkpoint()
+    edges = materialize(edges, "pagerank-input")
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    flagged = (
+    flagged = materialize(
         nodes.join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("_has_out")), "node", "left")
-        .select("node", F.col("_has_out").isNull().alias("dangling"))
-        .checkpoint()
+        .select("node", F.col("_has_out").isNull().alias("dangling")),
+        "pagerank-nodes",
     )
     n = flagged.count()
     if n == 0:
         return flagged.select("node", F.lit(0.0).alias("score"))
-    trans = (
-        edges.join(out_w, "src")
-        .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
-        .checkpoint()
+    trans = materialize(
+        edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p")),
+        "pagerank-edges",
     )
     rank = flagged.withColumn("score", F.lit(1.0 / n))
-    dangling = rank.agg(F.sum(F.when(F.col("dangling"), F.col("score")))).first()[0] or 0.0
     base = (1.0 - damping) / n
-    for _ in range(max_iter):
+    for done in range(1, max_iter + 1):
+        # Mass of nodes without out-edges, read from the stored previous round.
+        dangling = rank.agg(
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0))
+        ).scalar()
         flow = (
             trans.join(rank.select(F.col("node").alias("src"), "score"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
         )
-        spread = damping * dangling / n
-        rank = (
+        inflow = F.coalesce(F.col("inflow"), F.lit(0.0))
+        rank = materialize(
             rank.select("node", "dangling", F.col("score").alias("old"))
             .join(flow, "node", "left")
             .select(
                 "node",
                 "dangling",
                 "old",
-                (F.lit(base + spread) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias(
-                    "score"
-                ),
-            )
-            .checkpoint()
+                (F.lit(base) + F.lit(damping) * (inflow + dangling / F.lit(float(n)))).alias("score"),
+            ),
+            "pagerank-round",
         )
-        stats = rank.agg(
-            F.sum(F.when(F.col("dangling"), F.col("score"))).alias("d"),
-            F.sum(F.abs(F.col("score") - F.col("old"))).alias("change"),
-        ).first()
-        dangling = stats["d"] or 0.0
+        if done % check_every == 0 or done == max_iter:
+            change = rank.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
+            if change is None or change < tol:
+                break
         rank = rank.drop("old")
-        if stats["change"] < tol:
-            break
     return rank.select("node", "score")
 
 

@@ -52,12 +52,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
 
 
-def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
+def materialize(df, purpose: str = "stage"):
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
 
-    Used for small intermediate results (aggregates) that several later steps
-    read, so the raw input behind them is parsed once. The stored copy
+    Used for intermediate results that several later steps read, and for each
+    round of an iterative algorithm, so the input behind them is computed once
+    and the plan does not grow. Unlike ``checkpoint()``, which computes its
+    input a second time to write it, this is a single pass; the stored table
     survives the loss of an executor.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
