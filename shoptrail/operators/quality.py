@@ -372,3 +372,28 @@ def run_history_audit(runs: DataFrame, run_files: DataFrame) -> DataFrame:
         whole_seconds_between(F.col("ended_at"), F.col("started_at")).alias("duration_seconds"),
         failed_before.alias("failed_before"),
     )
+
+
+def late_arrivals_by_producer(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per landing day and producer: clean rows, and those that arrived after
+    their event hour had closed (their file landed more than one hour after
+    the hour ended), with the number of closed hours they reopened.
+
+    Shows which producer paths (scheduled, backfill, manual) force hour
+    partitions to be rewritten. Rows are reduced to (file, hour) counts
+    before they meet the manifest.
+    """
+    clean = clean_events(lines, keep=("file_id",)).where(F.col("event_ts").isNotNull())
+    per_file_hour = clean.groupBy("file_id", F.date_trunc("hour", "event_ts").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    joined = per_file_hour.join(files.select("file_id", "landed_at", "producer"), "file_id")
+    late = F.col("landed_at") > F.col("hour_start") + F.expr("INTERVAL 2 HOURS")
+    out = joined.groupBy(F.to_date("landed_at").alias("landing_day"), "producer").agg(
+        F.sum("rows").alias("rows"),
+        F.coalesce(F.sum(F.when(late, F.col("rows"))), F.lit(0)).cast("long").alias("late_rows"),
+        F.count_distinct(F.when(late, F.col("hour_start"))).alias("reopened_hours"),
+    )
+    return out.withColumn("late_share", F.col("late_rows") / F.col("rows")).select(
+        "landing_day", "producer", "rows", "late_rows", "late_share", "reopened_hours"
+    )

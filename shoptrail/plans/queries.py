@@ -400,3 +400,8 @@ def user_behaviour_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Behavioural segments of users by activity mix and spend."""
     shared_dir(spark)
     return learning.user_behaviour_segments(_silver(spark, tables_dir))
+
+
+def late_arrivals_by_producer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows landing after their event hour closed, per landing day and producer."""
+    return quality.late_arrivals_by_producer(_lines(spark, tables_dir), _files(spark, tables_dir))
