@@ -392,3 +392,24 @@ def search_to_purchase(silver: DataFrame) -> DataFrame:
         "conversion_rate", rate("converting_sessions", "searching_sessions")
     )
 
+
+
+def cart_value_funnel(silver: DataFrame) -> DataFrame:
+    """Per day and category: value put into carts, taken out, and bought.
+
+    Values are price times quantity of add_to_cart, remove_from_cart and
+    purchase rows (rows with a NULL factor add nothing); ``kept_share`` is
+    bought value over added value, 0.0 when nothing was added.
+    """
+    rows = filter_present(silver, "event_ts", "category").where(F.col("event_type").isin(*PRICED_TYPES))
+    value = F.col("price") * F.col("quantity")
+
+    def value_of(event_type: str):
+        return F.coalesce(F.sum(F.when(F.col("event_type") == event_type, value)), F.lit(0.0))
+
+    out = rows.groupBy(F.col("event_date").alias("event_day"), "category").agg(
+        value_of("add_to_cart").alias("added_value"),
+        value_of("remove_from_cart").alias("removed_value"),
+        value_of("purchase").alias("purchased_value"),
+    )
+    return out.withColumn("kept_share", guarded_ratio(F.col("purchased_value"), F.col("added_value")))

@@ -405,3 +405,8 @@ def user_behaviour_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_arrivals_by_producer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows landing after their event hour closed, per landing day and producer."""
     return quality.late_arrivals_by_producer(_lines(spark, tables_dir), _files(spark, tables_dir))
+
+
+def cart_value_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cart value added, removed and bought per day and category."""
+    return reports.cart_value_funnel(_silver(spark, tables_dir))
