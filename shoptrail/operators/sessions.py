@@ -235,3 +235,23 @@ def sessionize_by_inactivity(silver: DataFrame, gap_minutes: int = 30) -> DataFr
     return out.select(
         "user_id", "session_seq", "session_start", "session_end", "events", "purchases", "revenue"
     )
+
+
+def session_landing_spread(clean_with_origin: DataFrame, files: DataFrame) -> DataFrame:
+    """Per producer session: how many landed files carry its rows and over what
+    landing span, which bounds how long a streaming job must keep its state.
+
+    Rows are reduced to (session, file) first, so the manifest meets one row
+    per pair rather than one per event.
+    """
+    per_file = clean_with_origin.groupBy("session_id", "file_id").agg(F.count(F.lit(1)).alias("n"))
+    joined = per_file.join(files.select("file_id", "landed_at"), "file_id")
+    out = joined.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("n").alias("events"),
+        F.min("landed_at").alias("first_landed_at"),
+        F.max("landed_at").alias("last_landed_at"),
+    )
+    return out.withColumn(
+        "landing_span_seconds", whole_seconds_between(F.col("last_landed_at"), F.col("first_landed_at"))
+    ).select("session_id", "files", "events", "first_landed_at", "last_landed_at", "landing_span_seconds")

@@ -410,3 +410,8 @@ def late_arrivals_by_producer(spark: SparkSession, tables_dir: str) -> DataFrame
 def cart_value_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cart value added, removed and bought per day and category."""
     return reports.cart_value_funnel(_silver(spark, tables_dir))
+
+
+def session_landing_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files and landing span per producer session."""
+    return sessions.session_landing_spread(_silver_with_origin(spark, tables_dir), _files(spark, tables_dir))
