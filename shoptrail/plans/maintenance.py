@@ -50,29 +50,56 @@ def _partition_spec(row) -> str:
     return ", ".join(parts)
 
 
+def partition_sizes(spark: SparkSession, table: str) -> list[tuple]:
+    """(year, month, day, hour, data files, bytes) of each partition.
+
+    Metadata only: the table's current files come from its file index
+    (``inputFiles``, which follows each partition's catalog location), and
+    their sizes from one directory listing per partition folder. No data is
+    read.
+    """
+    current = set(spark.table(table).inputFiles())
+    folders: dict[str, list[str]] = {}
+    for f in current:
+        folders.setdefault(f.rsplit("/", 1)[0], []).append(f)
+    conf = spark._jsc.hadoopConfiguration()
+    out = []
+    for folder, names in folders.items():
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(conf)
+        wanted = set(names)
+        size = sum(
+            st.getLen() for st in fs.listStatus(path) if st.getPath().toString() in wanted
+        )
+        keys = dict(seg.split("=", 1) for seg in folder.split("/") if "=" in seg)
+        values = [keys.get(k) for k in HOUR_KEYS]
+        values = [None if v == DEFAULT_PARTITION else v for v in values]
+        out.append((*values, len(names), size))
+    return out
+
+
 def compact_clean_partitions(
     spark: SparkSession, table: str, work_root: str, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
     """Rewrite each hour partition with too many files into
     ceil(bytes / target_bytes) files.
 
-    The new files go to a fresh folder under ``work_root``; each partition is
-    then switched to its new location in the catalog, one atomic metadata
-    change per partition, so readers see either all old or all new files.
+    Which partitions to rewrite is decided from file-system metadata (see
+    :func:`partition_sizes`). The new files go to a fresh folder under
+    ``work_root``; each partition is then switched to its new location in the
+    catalog, one atomic metadata change per partition, so readers see either
+    all old or all new files.
     Old files are left in place for a retention job. Returns rows per
     partition after compaction.
     """
     use_utc(spark)
-    files = (
-        spark.table(table)
-        .select(*HOUR_KEYS, F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"))
-        .distinct()
+    sizes = spark.createDataFrame(
+        partition_sizes(spark, table),
+        "year string, month string, day string, hour string, files long, bytes long",
     )
-    plan = files.groupBy(*HOUR_KEYS).agg(F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes"))
-    targets = plan.withColumn(
+    targets = sizes.withColumn(
         "target", F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes))).cast("int")
     ).where(F.col("files") > F.col("target"))
-    # One row per partition to rewrite: partition metadata, not data.
     todo = targets.collect()
     if todo:
         out = f"{work_root.rstrip('/')}/compacted-{uuid.uuid4().hex[:12]}"
