@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.texts import mix
+from shoptrail.llm.texts import from_texts, mix
 
 #: The answer for texts without a letter.
 UNDETERMINED = "und"
@@ -190,16 +190,11 @@ def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     no model, get ``und`` and 0.
     """
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = []
-            for text in batch["text"]:
-                buckets = gram_buckets(text)
-                if model is None or not len(buckets):
-                    found.append((UNDETERMINED, 0.0))
-                else:
-                    odds = _softmax(model.logits(buckets) / model.temperature)
-                    found.append((model.languages[int(odds.argmax())], float(odds.max())))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": [x[0] for x in found], "score": [x[1] for x in found]})
-
-    return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, lang_pred string, score double")
+    def score(text: str | None) -> tuple[str, float]:
+        buckets = gram_buckets(text)
+        if model is None or not len(buckets):
+            return UNDETERMINED, 0.0
+        odds = _softmax(model.logits(buckets) / model.temperature)
+        return model.languages[int(odds.argmax())], float(odds.max())
+
+    return from_texts(docs, lambda texts: [score(t) for t in texts], "lang_pred string, score double")

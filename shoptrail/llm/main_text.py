@@ -13,13 +13,13 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
+from shoptrail.llm.texts import from_texts
+
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
@@ -136,9 +136,4 @@ def _outermost(containers: list[tuple[str, int]], at: int) -> int:
 
 def extract(pages: DataFrame) -> DataFrame:
     """page_id, url and the main text of every page; null, empty and textless pages give an empty text."""
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch[["page_id", "url"]].assign(text=[main_text(html) for html in batch["html"]])
-
-    return pages.select("page_id", "url", "html").mapInPandas(read, "page_id long, url string, text string")
+    return from_texts(pages, lambda texts: [(main_text(html),) for html in texts], "text string", ("page_id", "url"), "html")

@@ -11,14 +11,13 @@ source, maps each slot to its block, and blocks join their slots by number.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.llm.texts import WORD, mix
+from shoptrail.llm.texts import WORD, from_texts, mix
 from shoptrail.session import materialize
 
 BLOCK_WORDS = 128
@@ -187,16 +186,15 @@ def mixture(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     sized = docs.select("doc_id", "source", "text", word_count(F.col("text")).alias("size"))
     slots = draw_slots(docs.sparkSession, plan_sources(sized, block_words=block_words))
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for source, start, doc_id, text in zip(batch["source"], batch["start"], batch["doc_id"], batch["text"]):
-                begins = [m.start() for m in re.finditer(WORD, text)]
-                cuts = range(block_words - start % block_words, len(begins), block_words)
-                edges = [0, *(begins[k] for k in cuts), len(text)]
-                blocks = range(start // block_words, start // block_words + len(edges) - 1)
-                parts = [text[a:b] for a, b in zip(edges, edges[1:])]
-                yield pd.DataFrame({"_source": source, "_block": blocks, "start": [start, *(start + k for k in cuts)], "doc_id": doc_id, "text": parts})
-
-    parts = pack(sized.filter("size > 0")).mapInPandas(cut, "_source string, _block long, start long, doc_id long, text string")
+    def cut(start: int, text: str) -> list[tuple[int, int, str]]:
+        begins = [m.start() for m in re.finditer(WORD, text)]
+        cuts = range(block_words - start % block_words, len(begins), block_words)
+        edges, places = [0, *(begins[k] for k in cuts), len(text)], [start, *(start + k for k in cuts)]
+        return [(place // block_words, place, text[a:b]) for place, a, b in zip(places, edges, edges[1:])]
+
+    placed = pack(sized.filter("size > 0")).withColumn("text", F.concat_ws(":", "start", "text"))
+    cut_all = lambda texts: [(cut(int(start), text),) for start, _, text in (t.partition(":") for t in texts)]
+    parts = from_texts(placed, cut_all, "parts array<struct<_block:long,start:long,text:string>>", ("source", "doc_id"))
+    parts = parts.select(F.col("source").alias("_source"), "doc_id", F.inline("parts"))
     same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block"))
     return slots.join(parts, same).select("shard", "source", "slot", "block", "start", "doc_id", "text")

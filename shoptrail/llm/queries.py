@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm import language, main_text, mixing, secret_scan, toxicity, web_archive
+from shoptrail.llm import decontamination, jaccard_join, language, main_text, mixing, perplexity, quality_outliers, secret_scan, toxicity, web_archive
 from shoptrail.llm.texts import fold_of
-from shoptrail.session import fresh_dir
+from shoptrail.session import fresh_dir, materialize
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,6 +49,30 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return main_text.extract(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of each document and whether it is kept."""
+    return quality_outliers.verdicts(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the item and where it starts."""
+    return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose three-word n-grams are at least 90% alike."""
+    return jaccard_join.link_documents(_table(spark, folder, "documents"), width=3, percent=90).select("doc_id", "n_shingles", "component_id")
+
+
+def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of each document under a model of the good ones, and whether it is kept."""
+    docs = _table(spark, folder, "documents").select("doc_id", "lang", "text")
+    scored = perplexity.perplexities(docs, _table(spark, folder, "labels").filter("quality = 1")).drop("text")
+    return perplexity.judge(materialize(scored, "perplexities")).select("doc_id", "lang", F.col("_perplexity").alias("perplexity"), F.col("_kept").alias("kept"))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Web pages written to a content-addressed archive and read back from it."""
     path = fresh_dir(spark, "archive")

@@ -18,9 +18,10 @@ from re import _constants as sre
 from re import _parser as sre_parser
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
+from shoptrail.llm.texts import from_texts
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -285,12 +286,10 @@ def scan(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     count code points and the end is exclusive.
     """
 
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            spans = [[{"start": a, "end": b, "kind": k} for a, b, k in found] for found in _scan(batch["text"], rules)]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "spans": spans})
+    def find(texts: list[str | None]) -> list[tuple]:
+        return [([{"start": a, "end": b, "kind": k} for a, b, k in found],) for found in _scan(texts, rules)]
 
-    return docs.select("doc_id", "text").mapInPandas(find, "doc_id long, spans array<struct<start:long,end:long,kind:string>>")
+    return from_texts(docs, find, "spans array<struct<start:long,end:long,kind:string>>")
 
 
 def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -299,16 +298,14 @@ def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     Spans that overlap become one, named for the first. Null texts stay null.
     """
 
-    def clean(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = []
-            for text, found in zip(batch["text"], _scan(batch["text"], rules)):
-                parts, at = [], 0
-                for start, end, kind in found:
-                    if start >= at:
-                        parts += [text[at:start], f"[{kind}]"]
-                    at = max(at, end)
-                texts.append("".join(parts) + text[at:] if found else text)
-            yield batch.assign(text=pd.Series(texts, index=batch.index, dtype=object))
-
-    return docs.mapInPandas(clean, docs.schema)
+    def clean(texts: list[str | None]) -> Iterator[tuple[str | None]]:
+        for text, found in zip(texts, _scan(texts, rules)):
+            parts, at = [], 0
+            for start, end, kind in found:
+                if start >= at:
+                    parts += [text[at:start], f"[{kind}]"]
+                at = max(at, end)
+            yield ("".join(parts) + text[at:] if found else text,)
+
+    others = tuple(c for c in docs.columns if c != "text")
+    return from_texts(docs, clean, "text string", others).select(docs.columns)

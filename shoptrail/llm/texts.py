@@ -7,11 +7,15 @@ character, so words can be found on the encoded text.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 #: Characters that separate words, for Spark's regular expressions.
 SPACES = r"\x20\x09-\x0D"
@@ -26,6 +30,26 @@ def fold_of(doc_id: Column, folds: int = 5) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
+def from_texts(
+    docs: DataFrame, find: Callable[[list[str | None]], Sequence[tuple]], found: str, keep: tuple[str, ...] = ("doc_id",), text: str = "text"
+) -> DataFrame:
+    """The columns ``keep`` of each row beside what ``find`` tells of its text: a tuple with the columns ``found``.
+
+    Batches stay in Arrow, so ids beside nulls keep all their digits.
+    """
+    rows = docs.select(*keep, F.col(text).alias("_text"))
+    schema = StructType(rows.schema.fields[:-1] + StructType.fromDDL(found).fields)
+    types = to_arrow_schema(schema)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = list(zip(*find(batch.column("_text").to_pylist()))) or [()] * (len(types) - len(keep))
+            new = [pa.array(v, f.type) for v, f in zip(values, list(types)[len(keep) :])]
+            yield pa.RecordBatch.from_arrays([batch.column(k).cast(types.field(k).type) for k in keep] + new, schema=types)
+
+    return rows.mapInArrow(read, schema)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every input bit reaches every output bit."""
     with np.errstate(over="ignore"):

@@ -9,15 +9,13 @@ machine is then fitted on a bounded sample of these.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.texts import word_hashes
+from shoptrail.llm.texts import from_texts, word_hashes
 from shoptrail.session import materialize
 
 BITS = 20
@@ -79,12 +77,8 @@ def fit(docs: DataFrame, labels: DataFrame, terms: int = 256, sample: int = 2000
     picked by a hash of their id; terms are chosen over all labelled documents.
     """
 
-    def buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "terms": [term_buckets(t) for t in batch["text"]]})
-
     known = labels.filter("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    labelled = materialize(docs.select("doc_id", "text").mapInPandas(buckets, "doc_id long, terms array<int>").join(known, "doc_id"), "labelled-terms")
+    labelled = materialize(from_texts(docs, lambda texts: [(term_buckets(t),) for t in texts], "terms array<int>").join(known, "doc_id"), "labelled-terms")
     n, toxic = labelled.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not 0 < toxic < n:
         return None
@@ -106,9 +100,4 @@ def fit(docs: DataFrame, labels: DataFrame, terms: int = 256, sample: int = 2000
 
 def score(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     """doc_id and score of every row; null and empty texts get the score of a text without known terms, 0 without a model."""
-
-    def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": [model.score(term_buckets(t)) if model else 0.0 for t in batch["text"]]})
-
-    return docs.select("doc_id", "text").mapInPandas(rate, "doc_id long, score double")
+    return from_texts(docs, lambda texts: [(model.score(term_buckets(t)) if model else 0.0,) for t in texts], "score double")
