@@ -16,8 +16,7 @@ from shoptrail.session import materialize
 def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that read like those labelled good in their language."""
     trusted = spark.read.parquet(f"{sf_dir}/labels.parquet").filter("quality = 1")
-    scored = materialize(perplexity.perplexities(docs, trusted), "scored")
-    return perplexity.judge(scored).filter("_kept").select(docs.columns)
+    return perplexity.keep_fluent(docs, trusted)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

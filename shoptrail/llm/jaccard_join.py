@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.components import components
-from shoptrail.llm.texts import WORD, from_texts, mix, shingle_hashes, word_hashes
+from shoptrail.llm.texts import WORD, from_texts, mix, sent, shingle_hashes, word_hashes
 from shoptrail.session import materialize
 
 _WORD_BITS = 18
@@ -132,23 +132,18 @@ def _index(width: int, percent: int, rarity: np.ndarray, frequent: np.ndarray):
     return index
 
 
-def _grams(width: int):
-    """The whole set of each text, with its key."""
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [(*_key(g), len(g), g.view(np.int64)) for g, _, _ in _sets(batch["text"], width)]
-            yield pd.DataFrame(rows, columns=["key1", "key2", "n", "grams"])
-
-    return read
-
-
-def _alike(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets are at least ``percent`` alike."""
+def _alike(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes whose sets are at least ``percent`` alike; only the texts of these nodes are read again."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = materialize(nodes.join(ids, "id").select("id", F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")), "wanted")
+    texts = docs.join(sent(wanted), F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_hash") == F.col("_hash")))
+    sets = from_texts(texts, lambda texts: ((g.view(np.int64),) for g, _, _ in _sets(texts, width)), "grams array<long>", ("id",))
+    grams = materialize(sets, "grams")
     left, right = (grams.select(F.col("id").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab")
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     union = F.size("grams_a") + F.size("grams_b") - shared
-    return pairs.join(left, "a").join(right, "b").filter(100 * shared >= percent * union).select("a", "b")
+    # a text in several equal rows gives equal pairs
+    return materialize(pairs.join(left, "a").join(right, "b").filter(100 * shared >= percent * union).select("a", "b").distinct(), "links")
 
 
 def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -171,28 +166,24 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     schema = "key1 long, key2 long, n int, entries array<long>, reach array<long>"
     rows = materialize(from_texts(docs, _index(width, percent, rarity, frequent), schema, ("doc_id", "text_hash")), "sets")
     # equal sets are one node, numbered by the place of its row and known by its least doc_id
-    firsts = rows.filter("n > 0").groupBy("key1", "key2", "n").agg(F.min("doc_id").alias("doc_id"))
-    nodes = materialize(firsts.withColumn("id", F.monotonically_increasing_id()), "nodes")
+    firsts = rows.filter("n > 0").groupBy("key1", "key2", "n").agg(F.min(F.struct("doc_id", "text_hash")).alias("row"))
+    nodes = materialize(firsts.select("key1", "key2", "n", "row.*", F.monotonically_increasing_id().alias("id")), "nodes")
+    firsts = nodes.select("id", "key1", "key2", F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"))
+    own = ["key1", "key2"]
     entries = (
-        rows.filter("n > 0").join(nodes, ["key1", "key2", "n", "doc_id"]).dropDuplicates(["id"])
+        rows.join(sent(firsts), own).filter(F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_hash") == F.col("_hash")))
         .select("id", "n", F.explode(F.arrays_zip("entries", "reach")).alias("e"))
         .select("id", "n", F.col("e.entries").alias("entry"), F.col("e.reach").alias("reach"))
     )
-    entries = materialize(entries, "entries")
-    centres = (
-        entries.groupBy("entry").agg(F.count("*").alias("_n"), F.max(F.struct((F.col("reach") - F.col("n")).alias("room"), "id", "n", "reach")).alias("centre"))
-        .filter("_n > 1").select("entry", "centre")
-    )
-    shared = materialize(entries.join(centres, "entry"), "shared-entries")
+    # most entries are in one set only and go no further
+    common = entries.groupBy("entry").agg(F.count("*").alias("_n")).filter("_n > 1").select("entry")
+    shared = materialize(entries.join(common, "entry", "left_semi").distinct(), "shared-entries")
+    room = F.struct((F.col("reach") - F.col("n")).alias("room"), "id", "n", "reach")
+    shared = shared.join(shared.groupBy("entry").agg(F.max(room).alias("centre")), "entry")
     fits = (F.col("n") <= F.col("centre.reach")) & (F.col("centre.n") <= F.col("reach")) & (F.col("id") != F.col("centre.id"))
     tried = materialize(shared.filter(fits).select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct(), "pairs")
 
-    near = shared.filter(F.col("reach") * 100 >= F.col("n") * percent).select("id").distinct()
-    wanted = near.join(nodes, "id")
-    texts = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").mapInPandas(_grams(width), "key1 long, key2 long, n int, grams array<long>")
-    grams = materialize(texts.join(wanted, ["key1", "key2", "n"]).dropDuplicates(["id"]).select("id", "grams"), "grams")
-
-    links = materialize(_alike(tried, grams, percent), "links")
+    links = _alike(tried, docs, nodes, width, percent)
     found = components(links)
     placed = shared.select("entry", "id", "n", "reach").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     placed = materialize(placed, "placed")
@@ -201,7 +192,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     x, y = (rest.select("entry", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "reach", "component")]) for s in "xy")
     can = (F.col("component_x") < F.col("component_y")) & (F.col("n_x") <= F.col("reach_y")) & (F.col("n_y") <= F.col("reach_x"))
     others = x.join(y, (x["entry"] == y["entry"]) & can).select(F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b")).distinct()
-    late = materialize(_alike(others.join(tried, ["a", "b"], "left_anti"), grams, percent), "links")
+    late = _alike(materialize(others.join(tried, ["a", "b"], "left_anti"), "pairs"), docs, nodes, width, percent)
     found = components(links.unionByName(late))
 
     named = nodes.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -218,9 +209,11 @@ def keep_one(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     Rows without words link with nothing and all stay.
     """
     links = link_documents(docs, width, percent).filter("component is not null")
-    row = F.struct("doc_id", "text_hash")
-    kept = links.groupBy("component").agg(F.min(row).alias("row")).select(F.xxhash64("row.doc_id", "row.text_hash").alias("_key"), F.col("row.text_hash").alias("_hash"))
+    # rows that repeat both id and text are told apart by nothing, so one of them is taken at the end
+    rows = links.groupBy("component", "doc_id", "text_hash").agg(F.count("*").alias("_times"))
+    kept = rows.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash", "_times")).alias("row"))
+    kept = materialize(kept.select(F.xxhash64("row.doc_id", "row.text_hash").alias("_key"), F.col("row.text_hash").alias("_hash"), "row._times"), "kept")
     worded = F.coalesce(F.col("text").rlike(WORD), F.lit(False))
     marked = docs.filter(worded).withColumn("_hash", F.xxhash64("text")).withColumn("_key", F.xxhash64("doc_id", "_hash"))
-    chosen = marked.join(kept, ["_key", "_hash"], "left_semi").dropDuplicates(["_key", "_hash"]).select(docs.columns)
-    return chosen.unionByName(docs.filter(~worded))
+    once, repeated = (marked.join(sent(kept.filter(which)), ["_key", "_hash"]) for which in ("_times = 1", "_times > 1"))
+    return once.select(docs.columns).unionByName(repeated.dropDuplicates(["_key", "_hash"]).select(docs.columns)).unionByName(docs.filter(~worded))

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.llm.texts import sent
 from shoptrail.session import materialize
 
 ORDER = 4
@@ -26,9 +27,6 @@ ORDER = 4
 BLOCK_BYTES = 32_000_000
 LEAST_BLOCKS = 32
 
-#: Up to so many trusted ids are sent to every task; more are joined by a shuffle.
-MOST_BROADCAST_IDS = 5_000_000
-
 
 def byte_grams(text: str | None) -> np.ndarray:
     """The n-gram that ends at each byte of a text, as one number; the text starts after line feeds."""
@@ -116,9 +114,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """
     columns = docs.columns
     ids = trusted.select(F.col("doc_id").alias("_id")).filter("_id is not null").distinct()
-    if ids.count() <= MOST_BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    marked = docs.join(ids, docs["doc_id"] == F.col("_id"), "left").select(*columns, F.col("_id").isNotNull().alias("_trusted"))
+    marked = docs.join(sent(ids), docs["doc_id"] == F.col("_id"), "left").select(*columns, F.col("_id").isNotNull().alias("_trusted"))
     middle = F.shiftright("gram", 8).bitwiseAND(255)
     tally = marked.filter("_trusted").select("text").mapInPandas(_tally, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     tally = materialize(tally, "grams")
@@ -155,6 +151,16 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return marked.withColumn("_block", block).groupBy("_block").cogroup(told.groupBy("_block")).applyInArrow(score, schema)
 
 
+def keep_fluent(docs: DataFrame, trusted: DataFrame, quantile: float = 0.999) -> DataFrame:
+    """``docs`` without those that :func:`judge` rejects; all columns stay."""
+    key = (F.xxhash64("doc_id", "lang", "text"), F.xxhash64("text"))
+    scored = perplexities(docs.select("doc_id", "lang", "text"), trusted)
+    scored = materialize(scored.select("lang", "_trusted", "_perplexity", key[0].alias("_key"), key[1].alias("_hash")), "perplexities")
+    rejected = materialize(judge(scored, quantile).filter("not _kept").select("_key", "_hash").distinct(), "rejected")
+    marked = docs.withColumn("_key", key[0]).withColumn("_hash", key[1])
+    return marked.join(sent(rejected), ["_key", "_hash"], "left_anti").select(docs.columns)
+
+
 def judge(scored: DataFrame, quantile: float = 0.999) -> DataFrame:
     """``scored`` with ``_kept``: whether the perplexity is at most that quantile of the trusted documents of its language.
 

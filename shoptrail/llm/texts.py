@@ -30,6 +30,15 @@ def fold_of(doc_id: Column, folds: int = 5) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
+#: Tables of keys up to this many rows are sent to every task; larger ones are joined by a shuffle.
+MOST_SENT = 2_000_000
+
+
+def sent(keys: DataFrame) -> DataFrame:
+    """A table of a few numbers a row, marked to be sent to every task if it is small, so texts need no shuffle to meet it."""
+    return F.broadcast(keys) if keys.count() <= MOST_SENT else keys
+
+
 def from_texts(
     docs: DataFrame, find: Callable[[list[str | None]], Sequence[tuple]], found: str, keep: tuple[str, ...] = ("doc_id",), text: str = "text"
 ) -> DataFrame:
