@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.components import components
@@ -83,16 +83,16 @@ def _prefix(grams: np.ndarray, rarity: np.ndarray, frequent: np.ndarray, percent
     """Index entries of a set, and for each the largest size of a set that can be alike and first meet it there.
 
     ``lost`` n-grams before an entry are in one set alone, which bounds the
-    overlap. At most ``spare`` of a set's n-grams are missing from a set like
+    overlap. All sets have their entries in the same order. At most ``spare`` of a set's n-grams are missing from a set like
     it. Rare n-grams give an entry each; of each class of frequent ones, all
     but one must be missing before no pair is left.
     """
     n = len(grams)
     spare = n * (100 - percent) // 100
     order = np.lexsort((grams, rarity, frequent))
+    pairs = [np.zeros(0, np.uint64)]
     rare = n - int(frequent.sum())
     singles = grams[order[: min(rare, spare + 1)]]
-    entries, lost = [singles], [np.arange(len(singles))]
     if rare <= spare:
         common = grams[order[rare:]]
         for classes in {_classes(s, percent) for s in (n, -(-n * percent // 100), n * 100 // percent)}:
@@ -105,10 +105,10 @@ def _prefix(grams: np.ndarray, rarity: np.ndarray, frequent: np.ndarray, percent
             for kind in np.unique(kinds[:enough]):
                 own = common[:enough][kinds[:enough] == kind]
                 a, b = np.triu_indices(len(own), 1)
-                entries.append(mix(mix(np.minimum(own[a], own[b])) ^ np.maximum(own[a], own[b]) ^ np.uint64(classes)))
-                lost.append(np.full(len(a), rare))
-    lost = np.concatenate(lost)
-    return np.concatenate(entries), (n - lost) * (100 + percent) // percent - n
+                pairs.append(mix(mix(np.minimum(own[a], own[b])) ^ np.maximum(own[a], own[b]) ^ np.uint64(classes)))
+    pairs = np.sort(np.concatenate(pairs))
+    lost = np.r_[np.arange(len(singles)), np.full(len(pairs), rare)]
+    return np.r_[singles, pairs], (n - lost) * (100 + percent) // percent - n
 
 
 def _index(width: int, percent: int, rarity: np.ndarray, frequent: np.ndarray):
@@ -172,8 +172,8 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     own = ["key1", "key2"]
     entries = (
         rows.join(sent(firsts), own).filter(F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_hash") == F.col("_hash")))
-        .select("id", "n", F.explode(F.arrays_zip("entries", "reach")).alias("e"))
-        .select("id", "n", F.col("e.entries").alias("entry"), F.col("e.reach").alias("reach"))
+        .select("id", "n", F.posexplode(F.arrays_zip("entries", "reach")).alias("place", "e"))
+        .select("id", "n", "place", F.col("e.entries").alias("entry"), F.col("e.reach").alias("reach"))
     )
     # most entries are in one set only and go no further
     common = entries.groupBy("entry").agg(F.count("*").alias("_n")).filter("_n > 1").select("entry")
@@ -185,12 +185,16 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     links = _alike(tried, docs, nodes, width, percent)
     found = components(links)
-    placed = shared.select("entry", "id", "n", "reach").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = shared.select("entry", "id", "n", "reach", "place").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     placed = materialize(placed, "placed")
     open_entries = placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("entry")
     rest = placed.join(open_entries, "entry", "left_semi")
-    x, y = (rest.select("entry", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "reach", "component")]) for s in "xy")
+    # two sets meet at their first common entry alone, not at all of them
+    earlier = Window.partitionBy("id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    rest = materialize(rest.withColumn("before", F.collect_list("entry").over(earlier)), "open-entries")
+    x, y = (rest.select("entry", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "reach", "component", "before")]) for s in "xy")
     can = (F.col("component_x") < F.col("component_y")) & (F.col("n_x") <= F.col("reach_y")) & (F.col("n_y") <= F.col("reach_x"))
+    can &= ~F.arrays_overlap("before_x", "before_y")
     others = x.join(y, (x["entry"] == y["entry"]) & can).select(F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b")).distinct()
     late = _alike(materialize(others.join(tried, ["a", "b"], "left_anti"), "pairs"), docs, nodes, width, percent)
     found = components(links.unionByName(late))
