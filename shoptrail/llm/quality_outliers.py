@@ -27,13 +27,13 @@ CUTOFF = 37.0
 #: The median of the squared length of a standard normal vector of five numbers.
 _CHI_MEDIAN = 4.351
 
-#: The vector's numbers, each with a spread below which differences do not matter.
+#: The vector's numbers in SQL, each with a spread below which differences do not matter.
 _FEATURES = {
-    "log_words": (F.log1p("n_words"), 0.5),
-    "word_length": (F.least(F.log(F.col("word_chars") / F.col("n_words")), F.lit(10.0)), 0.1),
-    "symbols": (F.sqrt(F.col("n_symbols") / F.col("word_chars")), 0.05),
-    "dup_lines": (F.log1p("n_dup_lines"), 0.5),
-    "repeats": (F.col("n_repeat_words") / F.col("n_words"), 0.1),
+    "ln(1 + n_words)": 0.5,
+    "ln(word_chars / n_words)": 0.1,
+    "sqrt(n_symbols / word_chars)": 0.05,
+    "ln(1 + n_dup_lines)": 0.5,
+    "n_repeat_words / n_words": 0.1,
 }
 
 
@@ -95,7 +95,7 @@ def _estimates(rows: DataFrame) -> DataFrame:
     for i in k:
         for j in range(i + 1):
             rest = F.col(f"c{i}{j}") - sum((F.col(f"l{i}{p}") * F.col(f"l{j}{p}") for p in range(j)), F.lit(0.0))
-            least = list(_FEATURES.values())[i][1] ** 2
+            least = list(_FEATURES.values())[i] ** 2
             table = table.withColumn(f"l{i}{j}", F.sqrt(F.greatest(rest, F.lit(0.0)) + least) if i == j else rest / F.col(f"l{j}{j}"))
     for i in k:
         for j in range(i + 1):
@@ -123,12 +123,12 @@ def judge(stats: DataFrame, steps: int = 4) -> DataFrame:
     """
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     stats = materialize(stats.withColumn("base_failed", failed), "statistics")
-    good = stats.filter(~F.col("base_failed")).select("*", *[value.cast("double").alias(f"x{i}") for i, (value, _) in enumerate(_FEATURES.values())])
+    good = stats.filter(~F.col("base_failed")).select("*", *[F.expr(f"double({value})").alias(f"x{i}") for i, value in enumerate(_FEATURES)])
     rows = materialize(_grouped(good), "vectors")
 
     # first distance: from the medians, in units of the median deviation
     k = range(len(_FEATURES))
-    floors = [floor for _, floor in _FEATURES.values()]
+    floors = list(_FEATURES.values())
     quartiles = rows.groupBy("part").agg(*[F.percentile_approx(f"x{i}", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(1000)).alias(f"q{i}") for i in k])
     far = sum(F.pow((F.col(f"x{i}") - F.col(f"q{i}")[1]) / (F.col(f"q{i}")[2] - F.col(f"q{i}")[0] + floors[i]), F.lit(2.0)) for i in k)
     ranked = rows.join(quartiles, "part").select("part", *[f"x{i}" for i in k], far.alias("distance"))
