@@ -27,9 +27,9 @@ STRICT_JSON_OPTIONS = {
 }
 
 # A record is parsed inside a one-element JSON array. Spark's reader ignores
-# anything after the first complete value, so wrapping the line makes trailing
-# text (a second object, a stray brace) land inside the array, where it fails
-# the parse or shows up as a second element.
+# anything after the first complete value, so the line is parsed as the first
+# element of an array whose second carries a hash of the line. Text that closes
+# the array early, or adds an element, keeps that hash from its place.
 _WRAPPED_RECORD = T.ArrayType(
     T.StructType([T.StructField(f, T.StringType()) for f in EVENT_FIELDS])
 )
@@ -53,23 +53,20 @@ def is_blank(line: Column) -> Column:
 
 
 def wrapped_records(line: Column, fields=EVENT_FIELDS) -> Column:
-    """The line parsed inside a JSON array: NULL when it does not parse,
-    else an array of the structs found (one for a single object)."""
+    """The line parsed inside a JSON array, followed by an object with the
+    line's hash; NULL when it does not parse. See :func:`sole_record`."""
     schema = _WRAPPED_RECORD
     if tuple(fields) != EVENT_FIELDS:
         schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
-    return F.from_json(F.concat(F.lit("["), line, F.lit("]")), schema, STRICT_JSON_OPTIONS)
+    mark = F.concat(F.lit(f',{{"{fields[0]}":"'), F.xxhash64(line).cast("string"), F.lit('"}]'))
+    return F.from_json(F.concat(F.lit("["), line, mark), schema, STRICT_JSON_OPTIONS)
 
 
-def single_object(line: Column, wrapped: Column, first: Column) -> Column:
-    """True when ``wrapped`` (see :func:`wrapped_records`) holds exactly one
-    object, ``first`` is that object, and nothing but white space follows it."""
-    return (
-        wrapped.isNotNull()
-        & (F.size(wrapped) == 1)
-        & first.isNotNull()
-        & line.rlike(r"\}\s*$")
-    )
+def sole_record(line: Column, wrapped: Column, field: str = EVENT_FIELDS[0]) -> Column:
+    """The line's object from ``wrapped`` (see :func:`wrapped_records`), or
+    NULL unless the line is exactly that object. ``field`` holds the hash."""
+    whole = (F.size(wrapped) == 2) & (F.get(wrapped, F.lit(1))[field] == F.xxhash64(line).cast("string"))
+    return F.when(whole, F.get(wrapped, F.lit(0)))
 
 
 def strict_record(line: Column, fields=EVENT_FIELDS) -> Column:
@@ -80,8 +77,17 @@ def strict_record(line: Column, fields=EVENT_FIELDS) -> Column:
     escapes decoded, numbers and booleans keep their literal form, a missing
     key or JSON null gives NULL. Keys match exactly; other keys are ignored.
     """
-    wrapped = wrapped_records(line, fields)
-    return F.when(single_object(line, wrapped, wrapped.getItem(0)), wrapped.getItem(0))
+    return sole_record(line, wrapped_records(line, fields), fields[0])
+
+
+def number_spelling(line: Column, field: str, value: Column) -> Column:
+    """``value`` of a field as the line spells it, where it is a number.
+
+    The JSON reader gives numbers in their shortest form (2.5 for 2.50).
+    """
+    spelled = F.regexp_extract(line, f'"{field}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
+    same = spelled.try_cast("double") == value.try_cast("double")
+    return F.when(value.rlike(NUMERIC_TEXT) & same, spelled).otherwise(value)
 
 
 def numeric_double(text: Column) -> Column:

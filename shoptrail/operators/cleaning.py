@@ -15,7 +15,8 @@ from shoptrail.functions.parsing import (
     is_blank,
     iso_instant,
     numeric_double,
-    single_object,
+    number_spelling,
+    sole_record,
     wrapped_records,
 )
 from shoptrail.schemas import CLEAN_COLUMNS, EVENT_FIELDS, REQUIRED_FIELDS
@@ -30,20 +31,17 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     Blank lines (empty or only spaces) are not records. Any other line that is
     not exactly one strict JSON object is malformed and has NULL fields.
 
-    The parsed array is taken apart by a generator (an outer explode of its
-    first element). Filters on the fields cannot move below a generator, so
+    The record is decided on and taken out by a generator (an outer explode
+    of one element). Filters on the fields cannot move below a generator, so
     the optimizer never copies the JSON parse into a pushed-down filter: each
     line is parsed once.
     """
     line = F.col(line_col)
     cols = lines.columns
     wrapped = lines.select(*cols, wrapped_records(line).alias("_arr"))
-    split = wrapped.select(
-        *cols, "_arr", F.explode_outer(F.slice("_arr", 1, 1)).alias("_first")
-    )
-    rec = F.when(single_object(line, F.col("_arr"), F.col("_first")), F.col("_first"))
+    split = wrapped.select(*cols, F.explode_outer(F.array(sole_record(line, F.col("_arr")))).alias("_rec"))
     return (
-        split.withColumn("_rec", rec)
+        split
         .withColumn("blank", is_blank(line))
         .withColumn("malformed", ~F.col("blank") & F.col("_rec").isNull())
         .select(*cols, "blank", "malformed", *[F.col("_rec").getField(f).alias(f) for f in EVENT_FIELDS])
@@ -52,10 +50,11 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def raw_event_parse(lines: DataFrame) -> DataFrame:
     """One row per non-blank line: file_id, line_no, the nine fields as text, malformed."""
+    fields = [number_spelling(F.col("line"), f, F.col(f)).alias(f) for f in EVENT_FIELDS]
     return (
         parse_lines(lines)
         .where(~F.col("blank"))
-        .select("file_id", "line_no", *EVENT_FIELDS, "malformed")
+        .select("file_id", "line_no", *fields, "malformed")
     )
 
 

@@ -6,6 +6,8 @@ lineage by storing each round as a table in the shared checkpoint folder.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from shoptrail.operators.sessions import NAVIGATION_ORDER, navigation_rows
 from shoptrail.session import materialize, shared_dir
 
 
-def identity_clusters(silver: DataFrame, max_rounds: int = 200) -> DataFrame:
+def identity_clusters(silver: DataFrame) -> DataFrame:
     """Connected components of user ids linked by shared sessions.
 
     cluster_id is the smallest user id (ordinal order) of the component.
@@ -34,7 +36,7 @@ def identity_clusters(silver: DataFrame, max_rounds: int = 200) -> DataFrame:
     )
     links = materialize(edges.join(shared, "session_id"), "shared-links")
     labels = materialize(links.select("user_id").distinct().withColumn("label", F.col("user_id")), "labels")
-    for _ in range(max_rounds):
+    while True:
         by_session = links.join(labels, "user_id").groupBy("session_id").agg(
             F.min("label").alias("label")
         )
@@ -174,7 +176,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_iter: int = 500,
     check_every: int = 10,
 ) -> DataFrame:
     """PageRank of ``nodes`` (column ``node``) over weighted ``edges`` (src, dst, weight).
@@ -183,7 +184,7 @@ def pagerank(
     scores sum to 1. Each iteration is one join and aggregate, stored as a
     table; the dangling mass enters the next iteration as a scalar subquery
     over that table. Every ``check_every`` iterations the L1 change of the
-    scores is checked against ``tol``: that sum is the only value brought to
+    scores is checked against ``tol``, which it falls below for any damping under 1: that sum is the only value brought to
     the driver.
     """
     shared_dir(nodes.sparkSession)
@@ -203,7 +204,7 @@ def pagerank(
     )
     rank = flagged.withColumn("score", F.lit(1.0 / n))
     base = (1.0 - damping) / n
-    for done in range(1, max_iter + 1):
+    for done in itertools.count(1):
         # Mass of nodes without out-edges, read from the stored previous round.
         dangling = rank.agg(
             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0))
@@ -225,7 +226,7 @@ def pagerank(
             ),
             "pagerank-round",
         )
-        if done % check_every == 0 or done == max_iter:
+        if done % check_every == 0:
             change = rank.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
             if change is None or change < tol:
                 break

@@ -11,7 +11,7 @@ from shoptrail.operators import reports
 from shoptrail.operators.cleaning import clean_events
 from shoptrail.plans import catalog
 from shoptrail.schemas import CLEAN_COLUMNS, HOUR_KEYS
-from shoptrail.session import use_utc
+from shoptrail.session import path_exists, use_utc
 from shoptrail.sources.sinks import export_result
 
 # Compaction target: at most one file per this many bytes of a partition.
@@ -24,8 +24,8 @@ def reprocess_hours(lines: DataFrame, clean_root: str, hours: list[str]) -> None
     """Rebuild the named event hours (``yyyy-MM-ddTHH``) from raw lines.
 
     Only those hour partitions are overwritten (dynamic partition overwrite);
-    every other partition keeps its files. Running it twice gives the same
-    table.
+    every other partition keeps its files. A named hour without raw rows is
+    left empty. Running it twice gives the same table.
     """
     keys = [(h[0:4], h[5:7], h[8:10], h[11:13]) for h in hours]
     wanted = F.struct(*[F.col(k) for k in HOUR_KEYS]).isin(
@@ -34,12 +34,20 @@ def reprocess_hours(lines: DataFrame, clean_root: str, hours: list[str]) -> None
     rows = clean_events(lines).where(wanted)
     (
         rows.select(*CLEAN_COLUMNS)
-        .repartition(*HOUR_KEYS)
+        .hint("rebalance", *HOUR_KEYS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*HOUR_KEYS)
         .parquet(clean_root)
     )
+    # dynamic overwrite leaves partitions alone that get no rows
+    filled = {tuple(r) for r in rows.select(*HOUR_KEYS).distinct().collect()}
+    spark = lines.sparkSession
+    empty = spark.createDataFrame([], rows.select(*CLEAN_COLUMNS).drop(*HOUR_KEYS).schema)
+    for key in set(keys) - filled:
+        folder = "/".join([clean_root.rstrip("/"), *(f"{k}={v}" for k, v in zip(HOUR_KEYS, key))])
+        if path_exists(spark, folder):
+            empty.write.mode("overwrite").parquet(folder)
 
 
 def _partition_spec(row) -> str:

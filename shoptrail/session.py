@@ -25,8 +25,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     Uses ``spark.checkpoint.dir`` (or a checkpoint folder already set on the
-    context). Only when neither is set, as in local tests, it creates a
-    private folder and sets it as the checkpoint folder.
+    context). Where neither is set, a local session gets a private folder; on
+    a cluster, whose executors would not see it, this is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -36,6 +36,8 @@ def shared_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="shoptrail-checkpoints-")
     sc.setCheckpointDir(configured)
     return configured.rstrip("/")

@@ -46,6 +46,29 @@ def test_csv_export_round_trip_and_overwrite(spark, scratch):
     assert _bag(back) == _bag(report)
 
 
+def test_csv_keeps_text(spark, scratch):
+    rows = [(1, " a "), (2, ""), (3, None), (4, 'q"u,o\\"te'), (5, "line\nbreak")]
+    df = spark.createDataFrame(rows, "i int, a string")
+    sinks.export_result(df, f"{scratch}/text")
+    assert _bag(sinks.read_result(spark, f"{scratch}/text", df.schema)) == sorted(rows, key=repr)
+
+
+def test_windowed_counts_lose_no_row(spark, scratch):
+    # made-up events: one a day ahead of its file, then ordinary ones, too late ones, and a file nobody listed
+    line = '{{"timestamp": "{}", "user_id": "u", "session_id": "s", "event_type": "search"}}'
+    _land(f"{scratch}/landing", "a.jsonl.gz", [line.format("2024-03-02T10:00:00Z")])
+    _land(f"{scratch}/landing", "b.jsonl.gz", [line.format("2024-03-01T09:01:00Z"), line.format("2024-03-01T07:59:00Z")])
+    _land(f"{scratch}/landing", "c.jsonl.gz", [line.format("2024-03-01T09:02:00Z")])
+    os.utime(f"{scratch}/landing/b.jsonl.gz", (0, 0))
+    listed = spark.createDataFrame([("a.jsonl.gz", "2024-03-01 10:00:00"), ("b.jsonl.gz", "2024-03-01 10:00:00")], "object_key string, at string")
+    listed = listed.select("object_key", F.to_timestamp("at").alias("landed_at"))
+    folders = (f"{scratch}/results", f"{scratch}/checkpoint")
+    ingest._run(ingest.start_windowed_counts(spark, f"{scratch}/landing", listed, *folders, max_files_per_trigger=1))
+    counts = ingest.read_windowed_counts(spark, folders[0])
+    assert [(str(r.window_start), r.events) for r in counts.orderBy("window_start").collect()] == [("2024-03-01 09:00:00", 2), ("2024-03-02 10:00:00", 1)]
+    assert ingest.read_windowed_counts(spark, folders[0], closed_after_minutes=40).count() == 1
+
+
 def test_load_registers_and_repairs_idempotently(spark, scratch):
     _land(f"{scratch}/landing", "events/year=2024/month=03/day=01/hour=10/minute=00/a.jsonl.gz", GOLDEN[:10])
     _land(f"{scratch}/landing", "events/manual/b.jsonl.gz", GOLDEN[10:])

@@ -48,6 +48,16 @@ def test_reprocess_replaces_only_named_hours(spark, scratch):
     assert sorted(os.listdir(other)) == untouched
 
 
+def test_reprocess_empties_an_hour_without_raw_rows(spark, scratch):
+    lines, root = lines_frame(spark, GOLDEN), f"{scratch}/clean"
+    silver = cleaning.clean_events(lines)
+    sinks.write_silver(silver, root)
+    rest = lines.where(~F.col("line").contains("2024-03-01T10"))
+    maintenance.reprocess_hours(rest, root, ["2024-03-01T10", "2031-01-01T00"])
+    want = [r for r in _bag(cleaning.clean_events(rest))]
+    assert _bag(sinks.read_silver(spark, root)) == want
+
+
 def test_gold_merge_equals_full_recompute_and_is_idempotent(spark, scratch):
     lines = lines_frame(spark, GOLDEN)
     catalog_df = spark.createDataFrame([("p_1", "books"), ("p_3", "toys")], "product_id string, category string")

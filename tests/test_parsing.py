@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.parsing import is_blank, iso_instant, numeric_double, strict_record, truncated_int
 
+from shoptrail.operators.cleaning import raw_event_parse
+
 from tests.conftest import lines_frame
 
 # Made-up raw lines covering every malformed shape the producer is known to emit.
@@ -24,6 +26,9 @@ BAD = [
     '{"timestamp": "x"} trailing',
     '{"timestamp": "x"}, {"timestamp": "y"}',
     '{"timestamp": "x"}]',
+    '{"timestamp": "x"}]}',
+    '{"timestamp": "x"}] junk}',
+    '{"timestamp": "x"},{"timestamp": "x"}]',
     '{"timestamp": NaN}',
     '{"quantity": 01}',
     '[{"timestamp": "x"}]',
@@ -99,3 +104,10 @@ def test_iso_instant_needs_a_zone(spark):
     for text, want in cases.items():
         expect = None if want is None else want.strftime("%Y-%m-%d %H:%M:%S.%f")
         assert got[text] == expect, text
+
+
+def test_raw_parse_keeps_number_spelling(spark):
+    # made-up numbers in spellings that the JSON reader would shorten
+    line = '{"timestamp": 1e2, "price": 2.50, "quantity": "3.0", "user_id": 12.10}'
+    row = raw_event_parse(lines_frame(spark, [line])).first()
+    assert (row["timestamp"], row["price"], row["quantity"], row["user_id"]) == ("1e2", "2.50", "3.0", "12.10")
