@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.texts import from_texts, shingle_hashes, word_hashes
+from shoptrail.llm.texts import from_texts, portions, shingle_hashes, word_hashes
 
 RADIUS = 8
 SHINGLE = 5
@@ -156,7 +156,7 @@ def remove_leaked(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8)
     for index in _indexes(benchmark):
 
         def clean(batches: Iterator[pa.RecordBatch], index: Index = index) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in portions(batches):
                 yield batch.filter(pa.array([not index.search(t, threshold) for t in batch.column("text").to_pylist()], pa.bool_()))
 
         docs = docs.mapInArrow(clean, docs.schema)

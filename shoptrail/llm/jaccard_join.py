@@ -16,12 +16,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.components import components
-from shoptrail.llm.texts import WORD, from_texts, mix, sent, shingle_hashes, word_hashes
+from shoptrail.llm.texts import WORD, from_texts, mix, portions, sent, shingle_hashes, word_hashes
 from shoptrail.session import materialize
 
 _WORD_BITS = 18
@@ -51,25 +51,28 @@ def _key(grams: np.ndarray) -> tuple[int, int]:
 def _counts(width: int):
     """Counts of the words' buckets (kind 0), and (kind 1) of n-grams found more than once in a portion of the documents."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, held, size = np.zeros(1 << _WORD_BITS, np.int64), [], 0
 
-        def repeated() -> pd.DataFrame:
+        def rows(kind: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"kind": pa.array(np.full(len(keys), kind, np.int32)), "key": keys.view(np.int64), "n": n})
+
+        def repeated() -> pa.RecordBatch:
             values, times = np.unique(np.concatenate(held), return_counts=True)
-            return pd.DataFrame({"kind": 1, "key": values[times > 1].view(np.int64), "n": times[times > 1]})
+            return rows(1, values[times > 1], times[times > 1])
 
-        for batch in batches:
-            for grams, _, words in _sets(batch["text"], width):
+        for batch in portions(batches):
+            for grams, _, words in _sets(batch["text"].to_pylist(), width):
                 np.add.at(totals, _buckets(words), 1)
                 held.append(grams)
                 size += len(grams)
-                if size > 4_000_000:
+                if size > 2_000_000:
                     yield repeated()
                     held, size = [], 0
         if held:
             yield repeated()
         used = np.flatnonzero(totals)
-        yield pd.DataFrame({"kind": 0, "key": used, "n": totals[used]})
+        yield rows(0, used, totals[used])
 
     return count
 
@@ -155,7 +158,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     n-grams and link with nothing. Rows that repeat a doc_id are documents of their own.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    counts = materialize(docs.mapInPandas(_counts(width), "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")), "counts")
+    counts = materialize(docs.select("text").mapInArrow(_counts(width), "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")), "counts")
     total = docs.count()
     rarity = np.zeros(1 << _WORD_BITS, np.int64)
     words = counts.filter("kind = 0").toPandas()

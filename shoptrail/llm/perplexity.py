@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.texts import sent
+from shoptrail.llm.texts import portions, sent
 from shoptrail.session import materialize
 
 ORDER = 4
@@ -37,19 +37,19 @@ def byte_grams(text: str | None) -> np.ndarray:
     return grams
 
 
-def _tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """N-grams and their counts, a portion of the texts at a time."""
     held, size = [], 0
 
-    def counted() -> pd.DataFrame:
+    def counted() -> pa.RecordBatch:
         grams, n = np.unique(np.concatenate(held), return_counts=True)
-        return pd.DataFrame({"gram": grams, "n": n})
+        return pa.RecordBatch.from_pydict({"gram": grams, "n": n})
 
-    for batch in batches:
-        for text in batch["text"]:
+    for batch in portions(batches):
+        for text in batch["text"].to_pylist():
             held.append(byte_grams(text))
             size += len(held[-1])
-            if size > 8_000_000:
+            if size > 2_000_000:
                 yield counted()
                 held, size = [], 0
     if held:
@@ -116,7 +116,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     ids = trusted.select(F.col("doc_id").alias("_id")).filter("_id is not null").distinct()
     marked = docs.join(sent(ids), docs["doc_id"] == F.col("_id"), "left").select(*columns, F.col("_id").isNotNull().alias("_trusted"))
     middle = F.shiftright("gram", 8).bitwiseAND(255)
-    tally = marked.filter("_trusted").select("text").mapInPandas(_tally, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    tally = marked.filter("_trusted").select("text").mapInArrow(_tally, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     tally = materialize(tally, "grams")
     summary = tally.groupBy(middle).applyInPandas(_summary, "order int, k int, n long").groupBy("order", "k").agg(F.sum("n").alias("n")).toPandas()
     model = _KneserNey(summary)
@@ -125,17 +125,17 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     blocks = max(LEAST_BLOCKS, size // BLOCK_BYTES)
     block = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int")
 
-    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[np.ndarray]] = {}
-        for batch in batches:
-            for number, text in zip(batch["_block"], batch["text"]):
+        for batch in portions(batches, 2000):
+            for number, text in zip(batch["_block"].to_pylist(), batch["text"].to_pylist()):
                 held.setdefault(number, []).append(np.unique(byte_grams(text)))
             for number, parts in held.items():
                 held[number] = [np.unique(np.concatenate(parts))]
         for number, (grams,) in held.items():
-            yield pd.DataFrame({"_block": number, "gram": grams})
+            yield pa.RecordBatch.from_pydict({"_block": pa.array(np.full(len(grams), number, np.int32)), "gram": grams})
 
-    asked = materialize(docs.select("text", block.alias("_block")).mapInPandas(ask, "_block int, gram long").distinct(), "asked")
+    asked = materialize(docs.select("text", block.alias("_block")).mapInArrow(ask, "_block int, gram long").distinct(), "asked")
     every = asked.select("gram", F.lit(0).cast("long").alias("n")).unionByName(tally).groupBy("gram").agg(F.max("n").alias("n"))
     answers = every.groupBy(middle).applyInPandas(lambda group: model.answer(group), "gram long, logp double")
 

@@ -39,6 +39,12 @@ def sent(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MOST_SENT else keys
 
 
+def portions(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so what is derived from them stays small too."""
+    for batch in batches:
+        yield from (batch.slice(k, rows) for k in range(0, batch.num_rows, rows))
+
+
 def from_texts(
     docs: DataFrame, find: Callable[[list[str | None]], Sequence[tuple]], found: str, keep: tuple[str, ...] = ("doc_id",), text: str = "text"
 ) -> DataFrame:
@@ -51,7 +57,7 @@ def from_texts(
     types = to_arrow_schema(schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             values = list(zip(*find(batch.column("_text").to_pylist()))) or [()] * (len(types) - len(keep))
             new = [pa.array(v, f.type) for v, f in zip(values, list(types)[len(keep) :])]
             yield pa.RecordBatch.from_arrays([batch.column(k).cast(types.field(k).type) for k in keep] + new, schema=types)
