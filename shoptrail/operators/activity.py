@@ -28,19 +28,21 @@ def rolling_active_users(silver: DataFrame) -> DataFrame:
 
     For each user, an active day covers itself and the next L-1 days, up to
     the user's next active day, so coverage intervals never overlap and a
-    running sum of interval starts minus ends counts distinct users. All three
-    windows come from one table of per-day changes; the running sums then
-    run over calendar days only.
+    running sum of interval starts minus ends counts distinct users. User-days
+    are first counted by day and days until the user's next one, so all that
+    follows runs on a few rows per calendar day.
     """
     ud = user_days(silver).select("user_id", "day")
     nxt = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
-    ud = ud.withColumn("next_day", nxt)
-    zeros = [F.lit(0)] * len(ROLLING_WINDOWS)
-    changes = [F.struct(F.col("day").alias("d"), F.lit(True).alias("active"), *[F.lit(1).alias(n) for n, _ in ROLLING_WINDOWS])]
+    longest = F.lit(max(length for _, length in ROLLING_WINDOWS))
+    gap = F.least(longest, F.datediff(nxt, "day"))  # without a next day, the longest window
+    ud = ud.select("day", gap.alias("gap")).groupBy("day", "gap").agg(F.count(F.lit(1)).alias("users"))
+    zeros = [F.lit(0).cast("long")] * len(ROLLING_WINDOWS)
+    changes = [F.struct(F.col("day").alias("d"), F.lit(True).alias("active"), *[F.col("users").alias(n) for n, _ in ROLLING_WINDOWS])]
     for i, (name, length) in enumerate(ROLLING_WINDOWS):
-        end = F.least(F.date_add("day", length), F.coalesce("next_day", F.date_add("day", length)))
+        end = F.date_add("day", F.least(F.lit(length), "gap"))
         deltas = list(zeros)
-        deltas[i] = F.lit(-1)
+        deltas[i] = -F.col("users")
         changes.append(
             F.struct(end.alias("d"), F.lit(False).alias("active"), *[c.alias(n) for c, (n, _) in zip(deltas, ROLLING_WINDOWS)])
         )

@@ -85,37 +85,42 @@ def _pair_sessions(items: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     A session with k products yields k(k-1)/2 pairs. To keep a hot session
     (a crawler viewing the whole catalog) from landing in one task, its
     products are hashed into ceil(k / block) blocks and the self-join runs on
-    (session, left block, right block): each block pair is its own join key,
-    so the session's pairs are spread over many tasks. A session with at most
-    ``block`` products is one block and is joined as it is.
+    (session, lower block, higher block): each block pair is its own join key
+    and occurs once, so the session's pairs are spread over many tasks. A
+    session with at most ``block`` products is one block and is joined as it is.
     """
     sizes = items.groupBy("session_id").agg(F.count(F.lit(1)).alias("_k"))
     blocks = F.greatest(F.lit(1), F.ceil(F.col("_k") / F.lit(block))).cast("int")
     keyed = items.join(sizes, "session_id").withColumn("_nb", blocks).withColumn(
         "_blk", F.pmod(F.xxhash64("product_id"), F.col("_nb")).cast("int")
     )
-    others = F.sequence(F.lit(0), F.col("_nb") - 1)
     left = keyed.select(
-        "session_id", F.col("product_id").alias("product_a"), F.col("_blk").alias("_i"),
-        F.explode(others).alias("_j"),
+        "session_id", F.col("product_id").alias("_p"), F.col("_blk").alias("_i"),
+        F.explode(F.sequence("_blk", F.col("_nb") - 1)).alias("_j"),
     )
     right = keyed.select(
-        "session_id", F.col("product_id").alias("product_b"), F.col("_blk").alias("_j"),
-        F.explode(others).alias("_i"),
+        "session_id", F.col("product_id").alias("_q"), F.col("_blk").alias("_j"),
+        F.explode(F.sequence(F.lit(0), "_blk")).alias("_i"),
     )
     return (
         left.join(right, ["session_id", "_i", "_j"])
-        .where(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b")
+        .where((F.col("_i") < F.col("_j")) | (F.col("_p") < F.col("_q")))
+        .groupBy(F.least("_p", "_q").alias("product_a"), F.greatest("_p", "_q").alias("product_b"))
         .agg(F.count(F.lit(1)).alias("sessions"))
     )
 
 
+def _frequent_pairs(items: DataFrame, per_product: DataFrame, least: int) -> DataFrame:
+    """Pairs in at least ``least`` sessions; products in fewer sessions are not paired at all."""
+    often = per_product.where(F.col("n") >= least).select("product_id")
+    return _pair_sessions(items.join(often, "product_id", "left_semi")).where(F.col("sessions") >= least)
+
+
 def product_co_views(silver: DataFrame, min_sessions: int = 2) -> DataFrame:
     """Unordered product pairs viewed in the same sessions, with session counts."""
     items = _session_items(silver.where(F.col("event_type") == "page_view"))
     per_product = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    pairs = _pair_sessions(items).where(F.col("sessions") >= min_sessions)
+    pairs = _frequent_pairs(items, per_product, min_sessions)
     pa = per_product.select(F.col("product_id").alias("product_a"), F.col("n").alias("a_sessions"))
     pb = per_product.select(F.col("product_id").alias("product_b"), F.col("n").alias("b_sessions"))
     return pairs.join(pa, "product_a").join(pb, "product_b").select(
@@ -129,7 +134,7 @@ def co_purchase_rules(silver: DataFrame, min_together: int = 2) -> DataFrame:
     baskets = items.select("session_id").distinct().agg(F.count(F.lit(1)).alias("b"))
     total = baskets.scalar()
     per_product = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    pairs = _pair_sessions(items).where(F.col("sessions") >= min_together)
+    pairs = _frequent_pairs(items, per_product, min_together)
     # Each unordered pair gives both rules, from one pass over the pairs.
     both_ways = pairs.select(
         F.explode(

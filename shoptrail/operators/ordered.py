@@ -40,43 +40,34 @@ def consecutive_pair_counts(
     total order ``order``: rows (``prev_<value>``, ``<value>``, ``pairs``).
 
     ``bucket`` must be non-decreasing in ``order``. Pairs inside a bucket are
-    counted from a window over the bucket and reduced to one row per bucket
-    holding those counts and the bucket's first and last rows; a window over
-    each group's bucket rows then adds the pairs that cross buckets. The plan
-    is one line of stages, so the input is read once, and no stage holds more
-    than one bucket of a group's rows.
+    counted from a window over the bucket. Pairs that cross buckets come from
+    a second branch over the same shuffle, which keeps only the first and last
+    row of each bucket; the window over a group runs on these alone, so no
+    stage holds more than one bucket of a group's rows.
     """
     prev_name = f"prev_{value}"
     b = bucketed(df.select(*group, *order, value), group, bucket)
     w = Window.partitionBy(*group, "_b").orderBy(*order)
-    marked = b.select(
-        *group,
-        "_b",
-        _row(order, value).alias("_r"),
-        F.col(value),
-        F.lag(F.col(value)).over(w).alias(prev_name),
-        F.lag(F.lit(1)).over(w).isNull().alias("_first"),
+    inner = (
+        b.select(
+            F.lag(F.col(value)).over(w).alias(prev_name),
+            F.col(value),
+            F.lag(F.lit(1)).over(w).isNull().alias("_first"),
+        )
+        .where(~F.col("_first"))
+        .groupBy(prev_name, value)
+        .agg(F.count(F.lit(1)).alias("pairs"))
     )
-    per_pair = marked.groupBy(*group, "_b", "_first", prev_name, value).agg(
-        F.count(F.lit(1)).alias("n"), F.min("_r").alias("_lo"), F.max("_r").alias("_hi")
-    )
-    inner = F.struct(F.col(prev_name).alias("a"), F.col(value).alias("b"), F.col("n").alias("n"))
-    per_bucket = per_pair.groupBy(*group, "_b").agg(
-        F.min("_lo").alias("_lo"),
-        F.max("_hi").alias("_hi"),
-        F.collect_list(F.when(~F.col("_first"), inner)).alias("_pairs"),
-    )
-    wb = Window.partitionBy(*group).orderBy("_b")
-    per_bucket = per_bucket.withColumn("_prev_hi", F.lag("_hi").over(wb))
-    prev_last = F.col("_prev_hi")
-    crossing = F.when(
-        prev_last.isNotNull(),
-        F.array(F.struct(prev_last.getField("_v").alias("a"), F.col("_lo._v").alias("b"), F.lit(1).cast("long").alias("n"))),
-    ).otherwise(F.array().cast("array<struct<a:string,b:string,n:bigint>>"))
-    pairs = per_bucket.select(F.explode(F.concat(F.col("_pairs"), crossing)).alias("p"))
-    return pairs.groupBy(F.col("p.a").alias(prev_name), F.col("p.b").alias(value)).agg(
-        F.sum("p.n").alias("pairs")
+    row = _row(order, value)
+    ends = b.groupBy(*group, "_b").agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    before = F.lag("_hi").over(Window.partitionBy(*group).orderBy("_b"))
+    crossing = (
+        ends.select(before.alias("_before"), "_lo")
+        .where(F.col("_before").isNotNull())
+        .groupBy(F.col("_before._v").alias(prev_name), F.col("_lo._v").alias(value))
+        .agg(F.count(F.lit(1)).alias("pairs"))
     )
+    return inner.unionByName(crossing).groupBy(prev_name, value).agg(F.sum("pairs").alias("pairs"))
 
 
 def gap_session_fragments(

@@ -64,7 +64,7 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     return (
         line_outcomes(lines)
         .where(F.col("reason").isNotNull())
-        .select("file_id", "line_no", "line", "reason")
+        .select(*lines.columns, "reason")
     )
 
 
@@ -286,7 +286,8 @@ def reupload_detection(lines: DataFrame, files: DataFrame) -> DataFrame:
     copy_lines = lines.join(pairs, "file_id").select(
         "file_id", "original_file_id", "line_no", F.col("line").alias("copy_line")
     )
-    orig_lines = lines.select(
+    originals = pairs.select(F.col("original_file_id").alias("file_id")).distinct()
+    orig_lines = lines.join(originals, "file_id", "left_semi").select(
         F.col("file_id").alias("original_file_id"), "line_no", F.col("line").alias("orig_line")
     )
     mismatched = (

@@ -11,8 +11,8 @@ from shoptrail.operators import reports
 from shoptrail.operators.cleaning import clean_events
 from shoptrail.plans import catalog
 from shoptrail.schemas import CLEAN_COLUMNS, HOUR_KEYS
-from shoptrail.session import path_exists, use_utc
-from shoptrail.sources.sinks import export_result
+from shoptrail.session import matching_paths, materialize, use_utc
+from shoptrail.sources.sinks import BATCH_KEY, export_result, write_silver
 
 # Compaction target: at most one file per this many bytes of a partition.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -20,34 +20,46 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def reprocess_hours(lines: DataFrame, clean_root: str, hours: list[str]) -> None:
+# Rows of reprocessed hours form a batch of their own; loads count theirs from 0 up.
+REPROCESSED_BATCH = -1
+
+
+def reprocess_hours(lines: DataFrame, clean_root: str, hours: list[str], batched: bool = False) -> None:
     """Rebuild the named event hours (``yyyy-MM-ddTHH``) from raw lines.
 
     Only those hour partitions are overwritten (dynamic partition overwrite);
     every other partition keeps its files. A named hour without raw rows is
-    left empty. Running it twice gives the same table.
+    left empty. In a table written in batches (``batched``), the hour's rows
+    become one batch and its earlier batches are emptied. Running it twice
+    gives the same table.
     """
     keys = [(h[0:4], h[5:7], h[8:10], h[11:13]) for h in hours]
     wanted = F.struct(*[F.col(k) for k in HOUR_KEYS]).isin(
         [F.struct(*[F.lit(v) for v in key]) for key in keys]
     )
     rows = clean_events(lines).where(wanted)
-    (
-        rows.select(*CLEAN_COLUMNS)
-        .hint("rebalance", *HOUR_KEYS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*HOUR_KEYS)
-        .parquet(clean_root)
-    )
+    if batched:
+        write_silver(rows, clean_root, batch_id=REPROCESSED_BATCH)
+    else:
+        (
+            rows.select(*CLEAN_COLUMNS)
+            .hint("rebalance", *HOUR_KEYS)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*HOUR_KEYS)
+            .parquet(clean_root)
+        )
     # dynamic overwrite leaves partitions alone that get no rows
     filled = {tuple(r) for r in rows.select(*HOUR_KEYS).distinct().collect()}
     spark = lines.sparkSession
     empty = spark.createDataFrame([], rows.select(*CLEAN_COLUMNS).drop(*HOUR_KEYS).schema)
-    for key in set(keys) - filled:
+    for key in set(keys):
         folder = "/".join([clean_root.rstrip("/"), *(f"{k}={v}" for k, v in zip(HOUR_KEYS, key))])
-        if path_exists(spark, folder):
-            empty.write.mode("overwrite").parquet(folder)
+        stale = matching_paths(spark, f"{folder}/{BATCH_KEY}=*" if batched else folder)
+        if key in filled:
+            stale = [f for f in stale if batched and not f.endswith(f"={REPROCESSED_BATCH}")]
+        for path in stale:
+            empty.write.mode("overwrite").parquet(path)
 
 
 def _partition_spec(row) -> str:
@@ -135,15 +147,11 @@ def compact_clean_partitions(
     return spark.table(table).groupBy(*HOUR_KEYS).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def write_gold_daily_metrics(metrics: DataFrame, gold_root: str, days: DataFrame | None = None) -> None:
-    """Write product daily metrics partitioned by event_day.
-
-    With ``days`` only those day partitions are replaced (dynamic partition
-    overwrite); without it the whole table is written.
-    """
-    out = metrics if days is None else metrics.join(days, "event_day", "left_semi")
+def write_gold_daily_metrics(metrics: DataFrame, gold_root: str) -> None:
+    """Write product daily metrics partitioned by event_day, replacing the
+    partitions of the days in ``metrics`` and no others."""
     (
-        out.repartition("event_day")
+        metrics.repartition("event_day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_day")
@@ -163,9 +171,9 @@ def upsert_gold_daily_metrics(
     touched = new_clean.where(F.col("event_ts").isNotNull() & F.col("product_id").isNotNull()).select(
         F.col("event_date").alias("event_day")
     ).distinct()
+    touched = materialize(touched, "touched-days")
     scope = all_clean.join(touched.withColumnRenamed("event_day", "event_date"), "event_date", "left_semi")
-    metrics = reports.product_daily_metrics(scope, catalog_df)
-    write_gold_daily_metrics(metrics, gold_root, days=touched)
+    write_gold_daily_metrics(reports.product_daily_metrics(scope, catalog_df), gold_root)
 
 
 GOLD_REPORTS = {

@@ -54,6 +54,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a pattern with ``*`` for any name."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [p.toString() for p in hadoop.FileUtil.stat2Paths(found)] if found else []
+
+
 def materialize(df, purpose: str = "stage"):
     """Write ``df`` once as a Parquet table in the shared folder and read it back.
 

@@ -2,9 +2,10 @@
 
 import os
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from shoptrail.operators import cleaning, reports
+from shoptrail.operators import cleaning, quality, reports
 from shoptrail.plans import catalog, load
 from shoptrail.plans import queries
 from shoptrail.schemas import CLEAN_COLUMNS
@@ -102,6 +103,9 @@ def test_incremental_load_skips_committed_and_reruns_clean(spark, scratch):
     assert first == 14
     assert load.incremental_load(spark, *args).count() == 0
     assert sinks.read_silver(spark, f"{scratch}/clean", batched=True).count() == 14
+    bad = spark.read.parquet(sinks.quarantine_root(f"{scratch}/clean"))
+    assert bad.count() == quality.quarantine_bad_lines(lines_frame(spark, GOLDEN)).count() and bad.select("batch_id").distinct().count() == 1
+    assert spark.catalog.tableExists("test_incr_staging.events_raw")
 
 
 def test_stream_replays_a_batch_without_duplicates(spark, scratch):
@@ -115,8 +119,9 @@ def test_stream_replays_a_batch_without_duplicates(spark, scratch):
     try:
         ingest.ingest_new_files(spark, f"{scratch}/landing", f"{scratch}/clean", f"{scratch}/ckpt", "test-stream",
                                 after_write=crash, max_files_per_trigger=1)
-    except Exception:
-        pass
+        raise AssertionError("the first run did not stop")
+    except StreamingQueryException as stop:
+        assert "made-up crash" in str(stop)
     ingest.ingest_new_files(spark, f"{scratch}/landing", f"{scratch}/clean", f"{scratch}/ckpt", "test-stream",
                             max_files_per_trigger=1)
     got = sinks.read_silver(spark, f"{scratch}/clean", batched=True).select(*CLEAN_COLUMNS)

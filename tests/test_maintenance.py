@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from shoptrail.operators import cleaning, reports
-from shoptrail.plans import catalog, maintenance
+from shoptrail.plans import catalog, load, maintenance
 from shoptrail.sources import sinks
 
 from tests.conftest import lines_frame
@@ -58,6 +58,35 @@ def test_reprocess_empties_an_hour_without_raw_rows(spark, scratch):
     assert _bag(sinks.read_silver(spark, root)) == want
 
 
+def test_load_after_compaction_and_repair_keeps_all_rows(spark, scratch):
+    path = f"{scratch}/landing/events/manual/a.jsonl"
+    os.makedirs(os.path.dirname(path))
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write("\n".join(GOLDEN) + "\n")
+    args = (spark, f"{scratch}/landing", f"{scratch}/clean", "test-again")
+    table = load.load_landed_files(*args).clean_table
+    rows = _bag(catalog.scan_silver_table(spark, table))
+    load.load_landed_files(*args)
+    maintenance.compact_clean_partitions(spark, table, scratch)
+    assert max(s[4] for s in maintenance.partition_sizes(spark, table)) == 1
+    catalog.recover_partitions(spark, table)
+    assert max(s[4] for s in maintenance.partition_sizes(spark, table)) == 1
+    load.load_landed_files(*args)
+    assert _bag(catalog.scan_silver_table(spark, table)) == sorted(rows * 3, key=repr)
+
+
+def test_reprocess_replaces_hours_of_a_table_in_batches(spark, scratch):
+    lines, root = lines_frame(spark, GOLDEN), f"{scratch}/clean"
+    silver = cleaning.clean_events(lines)
+    for batch in (0, 1):  # the second batch doubles every row
+        sinks.write_silver(silver, root, batch_id=batch)
+    hour = F.coalesce(F.concat_ws("-", "year", "month", "day", "hour") == "2024-03-01-10", F.lit(False))
+    want = _bag(silver.unionByName(silver.where(~hour)))
+    for _ in range(2):
+        maintenance.reprocess_hours(lines, root, ["2024-03-01T10"], batched=True)
+        assert _bag(sinks.read_silver(spark, root, batched=True).drop("batch_id")) == want
+
+
 def test_gold_merge_equals_full_recompute_and_is_idempotent(spark, scratch):
     lines = lines_frame(spark, GOLDEN)
     catalog_df = spark.createDataFrame([("p_1", "books"), ("p_3", "toys")], "product_id string, category string")
