@@ -108,7 +108,7 @@ def _scores(blocks: list[tuple[str, int, str]], reach: int = 2) -> np.ndarray:
 
 
 def main_text(html: str | None, threshold: float = 0.3) -> str:
-    """The article of a page: its blocks in order, joined by line feeds; empty if there is none.
+    """The article of a page: its blocks in order, joined by two line feeds; empty if there is none.
 
     ``threshold`` is the share of the page's best score from which a path holds content.
     """
@@ -121,7 +121,7 @@ def main_text(html: str | None, threshold: float = 0.3) -> str:
         return ""
     scores = _scores(blocks)
     chosen = {_outermost(page.containers, c) for (_, c, _), s in zip(blocks, scores) if s >= threshold * scores.max()}
-    return "\n".join(text for _, c, text in blocks if _outermost(page.containers, c) in chosen)
+    return "\n\n".join(text for _, c, text in blocks if _outermost(page.containers, c) in chosen)
 
 
 def _outermost(containers: list[tuple[str, int]], at: int) -> int:

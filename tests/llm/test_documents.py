@@ -71,7 +71,7 @@ def test_secrets_equal_plain_search(spark):
 def test_main_text():
     page = """<html><head><title>T</title></head><body><nav><ul><li><a>Menu</a></ul></nav><div class="ad">Buy, now.</div><article><h1>Head</h1>
     <p><b>One &amp; two,   three.<br><p>Four five, six.</p><script>var x="</p>"</script></article><div id="comments"><p>Nice, really nice.</p></div><footer>&copy; x</footer></body></html>"""
-    assert main_text.main_text(page) == "Head\nOne & two, three.\nFour five, six."
+    assert main_text.main_text(page) == "Head\n\nOne & two, three.\n\nFour five, six."
     assert [main_text.main_text(x) for x in (None, "", "<nav>a</nav>")] == ["", "", ""]
 
 
