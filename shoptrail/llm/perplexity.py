@@ -5,7 +5,7 @@ covers every script. Counts live in sharded tables, never in one place:
 documents are cut into blocks, each block asks for the n-grams that occur in
 it, a join answers with their probabilities, and the answers meet the block's
 documents again for scoring. A document is rejected if its perplexity is above
-nearly all trusted documents of its language.
+nearly all trusted documents of its language that aren't much shorter.
 """
 
 from __future__ import annotations
@@ -27,6 +27,13 @@ ORDER = 4
 BLOCK_BYTES = 32_000_000
 LEAST_BLOCKS = 32
 
+#: A text is compared with trusted texts from the longest of these lengths in characters that it reaches: the perplexity
+#: of a few words varies widely and says nothing of long texts.
+LENGTHS = (300, 100, 0)
+
+#: Fewer trusted texts than this give no limit of their own to a length; the next shorter length's holds.
+LEAST_TRUSTED = 30
+
 
 def byte_grams(text: str | None) -> np.ndarray:
     """The n-gram that ends at each byte of a text, as one number; the text starts after line feeds."""
@@ -155,7 +162,7 @@ def keep_fluent(docs: DataFrame, trusted: DataFrame, quantile: float = 0.999) ->
     """``docs`` without those that :func:`judge` rejects; all columns stay."""
     key = (F.xxhash64("doc_id", "lang", "text"), F.xxhash64("text"))
     scored = perplexities(docs.select("doc_id", "lang", "text"), trusted)
-    scored = materialize(scored.select("lang", "_trusted", "_perplexity", key[0].alias("_key"), key[1].alias("_hash")), "perplexities")
+    scored = materialize(scored.select("lang", "_trusted", F.length("text").alias("_length"), "_perplexity", key[0].alias("_key"), key[1].alias("_hash")), "perplexities")
     rejected = materialize(judge(scored, quantile).filter("not _kept").select("_key", "_hash").distinct(), "rejected")
     marked = docs.withColumn("_key", key[0]).withColumn("_hash", key[1])
     return marked.join(sent(rejected), ["_key", "_hash"], "left_anti").select(docs.columns)
@@ -164,12 +171,19 @@ def keep_fluent(docs: DataFrame, trusted: DataFrame, quantile: float = 0.999) ->
 def judge(scored: DataFrame, quantile: float = 0.999) -> DataFrame:
     """``scored`` with ``_kept``: whether the perplexity is at most that quantile of the trusted documents of its language.
 
-    Languages without trusted documents share the quantile of all. Documents
+    Only trusted documents from the same of ``LENGTHS`` count, by ``_length``.
+    Languages without trusted documents share the quantiles of all. Documents
     without a perplexity are kept, and so are all if none is trusted.
     """
-    limit = F.percentile_approx("_perplexity", F.lit(quantile), F.lit(20000))
+    limits = []
+    for length in LENGTHS:
+        those = F.when(F.col("_length") >= length, F.col("_perplexity"))
+        enough = F.count(those) >= (LEAST_TRUSTED if length else 1)
+        limits.append(F.when(enough, F.percentile_approx(those, F.lit(quantile), F.lit(20000))).alias(f"_from{length}"))
     trusted = scored.filter("_trusted and _perplexity is not null")
-    own = trusted.groupBy(F.col("lang").alias("_lang")).agg(limit.alias("_own"))
-    overall = trusted.agg(limit).first()[0]
-    kept = F.coalesce(F.col("_perplexity") <= F.coalesce("_own", F.lit(overall)), F.lit(True))
-    return scored.join(own, F.col("lang").eqNullSafe(F.col("_lang")), "left").withColumn("_kept", kept).drop("_lang", "_own")
+    own = trusted.groupBy(F.col("lang").alias("_lang")).agg(*limits)
+    overall = trusted.agg(*limits).first()
+    reached = lambda limit: [F.when(F.col("_length") >= length, limit(f"_from{length}")) for length in LENGTHS]
+    limit = F.coalesce(*reached(F.col), *reached(lambda name: F.lit(overall[name])))
+    kept = F.coalesce(F.col("_perplexity") <= limit, F.lit(True))
+    return scored.join(own, F.col("lang").eqNullSafe(F.col("_lang")), "left").withColumn("_kept", kept).drop(*own.columns)

@@ -107,6 +107,13 @@ def test_perplexity_keeps_what_reads_like_trusted_text(spark, docs):
     assert perplexity.keep_fluent(docs, trusted.limit(0)).count() == docs.count()
 
 
+def test_short_trusted_texts_set_no_limit_for_long_ones(spark):
+    rows = [("en", True, 900, 5.0)] * 40 + [("en", True, 12, 13.0), ("en", False, 900, 9.0), ("en", False, 12, 9.0), ("xx", False, 900, 9.0), ("en", False, None, None)]
+    scored = spark.createDataFrame(rows, "lang string, _trusted boolean, _length int, _perplexity double")
+    found = perplexity.judge(scored).filter("not _trusted").select("lang", "_length", "_kept").collect()
+    assert sorted(map(str, map(tuple, found))) == ["('en', 12, True)", "('en', 900, False)", "('en', None, True)", "('xx', 900, False)"]
+
+
 def test_quality_counts_equal_plain_counts(spark, docs):
     repeats = _prose(1, ONE, 12)
     more = spark.createDataFrame([(901, f"{repeats}\n{repeats}\n\n \n# $ {repeats}", "en", "s1", 0)], docs.schema)
