@@ -1,17 +1,16 @@
-"""Benchmark decontamination with SimHash windows.
-
-Every window of a document that is as long as a benchmark item gets a 64-bit
-fingerprint of its word pairs; similar windows have fingerprints that differ in
-few bits. Fingerprints are cut into three blocks: if two differ in at most
-eight bits, one of their blocks differs in at most two, so tables of the items'
-blocks with up to two bits flipped find every pair within that radius. Found
-pairs are verified by the exact weighted share of the item's word shingles.
+"""Benchmark decontamination by shared word shingles.
+
+A passage that is similar to a benchmark item shares most of the item's
+shingles, so every such passage has some of them at the item's own distances.
+An index of all shingles of the items finds these places, however the rest of
+the passage was edited. Each place is then verified by the exact weighted share
+of the item's shingles around it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -21,7 +20,6 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.texts import from_texts, portions, shingle_hashes, word_hashes
 
-RADIUS = 8
 SHINGLE = 5
 
 #: Items of fewer words occur by chance in clean documents and are not searched for.
@@ -30,21 +28,12 @@ LEAST_WORDS = 5
 #: The benchmark is searched for in portions of about so many items, one pass over the documents each.
 ITEMS_PER_PASS = 2000
 
-#: Windows have the longest of these lengths that fits in the item.
-_LENGTHS = (5, 8, 14, 24, 40, 64, 100, 160)
-_BLOCKS = ((0, 22), (22, 21), (43, 21))
-
 
-def _fingerprints(pairs: np.ndarray, lengths) -> Iterator[np.ndarray]:
-    """Fingerprints of all windows of each length in words: the majority of each bit over the window's word pairs."""
-    # eight counts of a byte each are added as one number: windows are short enough that no count overflows
-    bits = np.unpackbits(pairs.view(np.uint8)).view(np.uint64).reshape(-1, 8)
-    sums = np.zeros((len(pairs) + 1, 8), np.uint64)
-    np.cumsum(bits, axis=0, out=sums[1:])
-    for length in lengths:
-        n = length - 1
-        counts = (sums[n:] - sums[:-n]).view(np.uint8) if len(pairs) >= n else np.zeros(0, np.uint8)
-        yield np.packbits(counts.ravel() > n // 2).view(np.uint64)
+def _matches(values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of places at which ``values`` and the sorted ``keys`` are equal."""
+    first, last = np.searchsorted(keys, values, "left"), np.searchsorted(keys, values, "right")
+    n = last - first
+    return np.repeat(np.arange(len(values)), n), np.repeat(last - np.cumsum(n), n) + np.arange(n.sum())
 
 
 @dataclass
@@ -52,26 +41,17 @@ class Index:
     """Benchmark items ready to be searched for."""
 
     ids: list[int]
-    shingles: list[np.ndarray]
+    runs: list[np.ndarray]  # each item's shingles in order
+    shingles: list[np.ndarray]  # the different ones, sorted
     weights: list[np.ndarray]
     sizes: list[int]
-    prints: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]  # by length: fingerprints, items, offsets
-    near: dict[int, list[np.ndarray]] = field(default_factory=dict)
-
-    def __getstate__(self):
-        return self.__dict__ | {"near": {}}  # the tables are large and quickly built anew
-
-    def tables(self, length: int) -> list[np.ndarray]:
-        """For each block, which values are within two bits of an item's."""
-        if length not in self.near:
-            self.near[length] = []
-            for shift, width in _BLOCKS:
-                flips = [1 << a | 1 << b for a in range(width) for b in range(a + 1)] + [0]
-                values = self.prints[length][0] >> np.uint64(shift) & np.uint64((1 << width) - 1)
-                table = np.zeros(1 << width, bool)
-                table[values[:, None] ^ np.array(flips, np.uint64)] = True
-                self.near[length].append(table)
-        return self.near[length]
+
+    def __post_init__(self) -> None:
+        keys = np.concatenate(self.shingles)
+        order = np.argsort(keys, kind="stable")
+        self.keys = keys[order]
+        self.items = np.repeat(np.arange(len(self.ids)), [len(x) for x in self.shingles])[order]
+        self.shares = np.concatenate([w / w.sum() for w in self.weights])[order]
 
     def search(self, text: str | None, threshold: float) -> dict[int, tuple[float, int]]:
         """Similarity and first word of the best passage for each item that is in the text."""
@@ -79,22 +59,23 @@ class Index:
         found: dict[int, tuple[float, int]] = {}
         if len(words) < LEAST_WORDS:
             return found
-        tried = set()
-        for length, prints in zip(self.prints, _fingerprints(shingle_hashes(words, 2), self.prints)):
-            own, items, offsets = self.prints[length]
-            close = np.zeros(len(prints), bool)
-            for table, (shift, width) in zip(self.tables(length), _BLOCKS):
-                close |= table[prints >> np.uint64(shift) & np.uint64((1 << width) - 1)]
-            places = np.flatnonzero(close)
-            for part in np.array_split(places, 1 + len(places) // 4096):
-                at, which = np.nonzero(np.bitwise_count(prints[part][:, None] ^ own) <= RADIUS)
-                for place, k in zip(part[at], which):
-                    item, start = int(items[k]), max(0, int(place - offsets[k]))
-                    if (item, start) not in tried:
-                        tried.add((item, start))
-                        share = self._share(words, item, start)
-                        if share >= threshold and share > found.get(self.ids[item], (0, 0))[0]:
-                            found[self.ids[item]] = (share, start)
+        runs = shingle_hashes(words, SHINGLE)
+        places = np.flatnonzero(self.keys[np.searchsorted(self.keys, runs).clip(max=len(self.keys) - 1)] == runs)
+        _, known = _matches(np.unique(runs[places]), self.keys)
+        present = np.bincount(self.items[known], self.shares[known], len(self.ids))
+        for item in np.flatnonzero(present >= threshold - 1e-9):
+            order = np.argsort(self.runs[item], kind="stable")
+            at, offset = _matches(runs[places], self.runs[item][order])
+            starts, hits = np.unique(np.maximum(places[at] - order[offset], 0), return_counts=True)
+            best = (0.0, 0)
+            for start in starts[np.argsort(-hits, kind="stable")]:  # where most shingles agree comes first
+                share = self._share(words, item, int(start))
+                if share > best[0]:
+                    best = (share, int(start))
+                if share >= 1:
+                    break
+            if best[0] >= threshold:
+                found[self.ids[item]] = best
         return found
 
     def _share(self, words: np.ndarray, item: int, start: int) -> float:
@@ -110,17 +91,11 @@ def build_index(items: pd.DataFrame) -> Index | None:
     words = [(i, w) for i, t in zip(items["item_id"], items["text"]) if len(w := word_hashes(t)) >= LEAST_WORDS]
     if not words:
         return None
-    shingles = [np.unique(shingle_hashes(w, SHINGLE)) for _, w in words]
+    runs = [shingle_hashes(w, SHINGLE) for _, w in words]
+    shingles = [np.unique(r) for r in runs]
     values, items_with = np.unique(np.concatenate(shingles), return_counts=True)
     weights = [1 / (1 + np.log(items_with[np.searchsorted(values, s)])) for s in shingles]
-    rows: dict[int, list[tuple[int, int, int]]] = {}
-    for k, (_, w) in enumerate(words):
-        length = max(x for x in _LENGTHS if x <= len(w))
-        prints = next(_fingerprints(shingle_hashes(w, 2), [length]))
-        for offset in sorted({0, len(prints) // 2, len(prints) - 1}):  # an edit leaves some of these windows whole
-            rows.setdefault(length, []).append((int(prints[offset]), k, offset))
-    prints = {n: (np.array([x[0] for x in r], np.uint64), np.array([x[1] for x in r]), np.array([x[2] for x in r])) for n, r in sorted(rows.items())}
-    return Index([i for i, _ in words], shingles, weights, [len(w) for _, w in words], prints)
+    return Index([i for i, _ in words], runs, shingles, weights, [len(w) for _, w in words])
 
 
 def _indexes(benchmark: DataFrame) -> Iterator[Index]:

@@ -1,8 +1,10 @@
 """Corpus operators on small built documents, against plain Python versions."""
 
 import hashlib
+import random
 import re
 
+import pandas as pd
 import pytest
 
 from shoptrail.llm import decontamination, jaccard_join, language, main_text, mixing, perplexity, quality_outliers, secret_scan, toxicity, web_archive
@@ -138,6 +140,24 @@ def test_leaks_are_found_and_clean_documents_stay(spark, docs):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_every_edited_copy_of_an_item_is_found():
+    # made-up items and documents; up to two words in the middle of an item are replaced, left out or added
+    rng, missed, edited = random.Random(3), [], 0
+    for k in range(600):
+        item = [f"q{rng.randrange(5000)}" for _ in range(rng.randrange(50, 60))]
+        copy = list(item)
+        for _ in range(rng.randrange(1, 3)):
+            at = rng.randrange(20, len(copy) - 20)
+            copy[at : at + rng.randrange(2)] = rng.choice([[], ["new"], ["new"]])
+        runs = lambda words: {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+        if len(runs(item) & runs(copy)) >= 0.8 * len(runs(item)):
+            edited += 1
+            index = decontamination.build_index(pd.DataFrame({"item_id": [k], "text": [" ".join(item)]}))
+            if k not in index.search(" ".join([_prose(k, ONE), *copy, _prose(k, TWO)]), 0.8):
+                missed.append(k)
+    assert edited > 300 and not missed
+
+
 def test_archive_round_trip(spark, scratch):
     long, rows = "é" * 600, []
     rows = [(1, "http://a", long), (2, None, long), (3, "http://b\r\nX: y", "short"), (4, "u", "short"), (5, "u", None)]
