@@ -2,9 +2,8 @@
 
 Each term has a weight and a vector; the score of a text adds its terms'
 weights and the products of the vectors of all pairs of its terms, so two terms
-that are harmless alone can count together. Terms are picked by how far their
-counts in toxic documents are from chance, over all labelled documents; the
-machine is then fitted on a bounded sample of these.
+that are harmless alone can count together. The machine is fitted on all terms
+of a bounded sample of the labelled documents.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.texts import from_texts, word_hashes
-from shoptrail.session import materialize
 
 BITS = 20
 
@@ -33,7 +31,7 @@ def term_buckets(text: str | None) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    """Place of each bucket among the chosen terms (-1: none), and the machine's parameters."""
+    """Place of each bucket among the known terms (-1: none), and the machine's parameters."""
 
     place: np.ndarray
     bias: float
@@ -49,53 +47,68 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.bias + float(self.weights[rows].sum()) + pairs, -30, 30))))
 
 
-def _train(x: np.ndarray, y: np.ndarray, factors: int, epochs: int, rate: float = 0.1, decay: float = 2e-4, batch: int = 256):
-    """Minimise the logistic loss of the factorization machine with per-parameter step sizes."""
-    rng = np.random.default_rng(5)
-    start = np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5))
-    params = [np.array([start]), np.zeros(x.shape[1]), rng.normal(0, 0.02, (x.shape[1], factors))]
-    squares = [np.full(p.shape, 1e-3) for p in params]
+def _pace(terms: np.ndarray, sizes: np.ndarray, y: np.ndarray, least: float = 0.01) -> np.ndarray:
+    """How fast each term learns: fully if its count in toxic texts is ten deviations from chance, slowly if it may be chance.
+
+    So the many rare terms can't learn the texts by heart. No term stands still, as some matter only in pairs.
+    """
+    n, toxic, share = np.bincount(terms), np.bincount(terms, np.repeat(y, sizes)), y.mean()
+    return np.clip((toxic - n * share) ** 2 / (n * share * (1 - share) + 1) / 100, least, 1)
+
+
+def _train(terms: np.ndarray, sizes: np.ndarray, y: np.ndarray, pace: np.ndarray, factors: int, epochs: int, rate: float = 0.1, decay: float = 2e-4, batch: int = 256):
+    """Minimise the logistic loss of the factorization machine with per-parameter step sizes.
+
+    ``terms`` has the terms of all texts one after another, and ``sizes`` how many each text has.
+    ``pace`` scales the steps of each term.
+    """
+    rng, n = np.random.default_rng(5), len(pace)
+    bias, squares_bias = np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5)), 1e-3
+    params = np.hstack([np.zeros((n, 1)), rng.normal(0, 0.02, (n, factors)) * pace[:, None]])  # weight and vector of each term
+    squares = np.full(params.shape, 1e-3)
+    ends = np.cumsum(sizes)
     for _ in range(epochs):
         order = rng.permutation(len(y))
         for rows in np.split(order, range(batch, len(order), batch)):
-            xb = x[rows].astype(float)
-            b, w, v = params
-            xv = xb @ v
-            logit = b[0] + xb @ w + 0.5 * (xv**2 - xb @ v**2).sum(1)
+            of = np.repeat(np.arange(len(rows)), sizes[rows])
+            used, at = np.unique(np.concatenate([terms[ends[r] - sizes[r] : ends[r]] for r in rows]), return_inverse=True)
+            p = params[used]
+            own = p[at]
+            sums = np.column_stack([np.bincount(of, x, len(rows)) for x in own.T])
+            squared = np.bincount(of, (own[:, 1:] ** 2).sum(1), len(rows))
+            logit = bias + sums[:, 0] + 0.5 * ((sums[:, 1:] ** 2).sum(1) - squared)
             error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - y[rows]) / len(rows)
-            grads = [np.array([error.sum()]), xb.T @ error + decay * w, xb.T @ (error[:, None] * xv) - (xb.T @ error)[:, None] * v + decay * v]
-            for p, s, g in zip(params, squares, grads):
-                s += g * g
-                p -= rate * g / np.sqrt(s)
-    return float(params[0][0]), params[1], params[2]
-
-
-def fit(docs: DataFrame, labels: DataFrame, terms: int = 256, sample: int = 20000, factors: int = 6, epochs: int = 12) -> ToxicityModel | None:
+            sums[:, 0] = 1
+            grad = np.column_stack([np.bincount(at, x, len(used)) for x in (error[:, None] * sums)[of].T])
+            grad[:, 1:] -= np.bincount(at, error[of], len(used))[:, None] * p[:, 1:]
+            grad += decay * p
+            squares[used] += grad**2
+            params[used] -= rate * pace[used, None] * grad / np.sqrt(squares[used])
+            squares_bias += error.sum() ** 2
+            bias -= rate * error.sum() / np.sqrt(squares_bias)
+    return float(bias), params[:, 0].copy(), params[:, 1:].copy()
+
+
+def fit(docs: DataFrame, labels: DataFrame, sample: int = 20000, factors: int = 6, epochs: int = 12) -> ToxicityModel | None:
     """Fit on the (doc_id, text) rows whose doc_id has a non-null ``toxic`` in ``labels``; None if both labels do not occur.
 
-    ``terms`` bounds the chosen terms and ``sample`` the documents of the fit,
-    picked by a hash of their id; terms are chosen over all labelled documents.
+    ``sample`` bounds the documents of the fit, picked by a hash of their id; all their terms count.
     """
 
     known = labels.filter("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    labelled = materialize(from_texts(docs, lambda texts: [(term_buckets(t),) for t in texts], "terms array<int>").join(known, "doc_id"), "labelled-terms")
+    labelled = docs.select("doc_id", "text").join(known, "doc_id")
     n, toxic = labelled.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not 0 < toxic < n:
         return None
-    share = toxic / n
-    counts = labelled.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
-    surprise = (F.col("toxic") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + 1)
-    chosen = counts.filter("n >= 3").orderBy(F.abs(surprise).desc(), "term").limit(terms).toPandas()["term"].to_numpy()
+    order = F.xxhash64("doc_id")
+    picked = labelled.filter(F.pmod(order, F.lit(1_000_003)) < 1_000_003 * sample / n).withColumn("_order", order)
+    found = from_texts(picked, lambda texts: [(term_buckets(t),) for t in texts], "terms array<int>", ("_order", "toxic")).toArrow().sort_by("_order")
+    lists = found["terms"].combine_chunks()
+    buckets, terms = np.unique(lists.flatten().to_numpy(), return_inverse=True)
     place = np.full(1 << BITS, -1, np.int32)
-    place[chosen] = np.arange(len(chosen))
-
-    picked = labelled.withColumn("_order", F.xxhash64("doc_id")).filter(F.pmod("_order", F.lit(1_000_003)) < 1_000_003 * sample / n)
-    known_terms = F.array(*[F.lit(int(t)) for t in chosen])
-    rows = picked.select("toxic", "_order", F.array_sort(F.array_intersect("terms", known_terms)).alias("terms")).toPandas().sort_values("_order")
-    x = np.zeros((len(rows), len(chosen)), np.int8)
-    for k, found in enumerate(rows["terms"]):
-        x[k, place[np.asarray(found, int)]] = 1
-    return ToxicityModel(place, *_train(x, rows["toxic"].to_numpy(float), factors, epochs))
+    place[buckets] = np.arange(len(buckets))
+    sizes, y = lists.value_lengths().to_numpy(), found["toxic"].to_numpy().astype(float)
+    return ToxicityModel(place, *_train(terms, sizes, y, _pace(terms, sizes, y), factors, epochs))
 
 
 def score(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:

@@ -48,6 +48,17 @@ def test_toxicity_generalises_and_survives_missing_labels(spark, docs):
     assert toxicity.score(docs, None).count() == docs.count()
 
 
+def test_toxicity_knows_many_equally_frequent_insults(spark):
+    # made-up insults: 160 random words of nine letters
+    rng = random.Random(4)
+    insults = ["".join(rng.choices("bcdfghjklmnpqrstvwxz", k=9)) for _ in range(160)]
+    rows = [(k, _prose(k, ONE, 20) + (f" {insults[k // 2 % 160]}" if k % 2 else "")) for k in range(3520)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.fit(texts.filter("doc_id < 3200"), texts.selectExpr("doc_id", "cast(doc_id % 2 as int) toxic"))
+    scores = toxicity.score(texts.filter("doc_id >= 3200"), model).collect()
+    assert len(scores) == 320 and all((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in scores)
+
+
 def test_mixture_takes_what_it_plans(spark, docs):
     taken = mixing.words_taken(docs, block_words=4).toPandas()
     assert len(taken) == docs.count() and (taken["taken"] <= 3 * taken["size"]).all()
