@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm import decontamination, jaccard_join, language, main_text, mixing, perplexity, quality_outliers, secret_scan, toxicity, web_archive
+from shoptrail.llm import (
+    decontamination, fill_middle, jaccard_join, language, main_text, mixing, perplexity, quality_outliers, repeated_passages, secret_scan, source_divergence, toxicity,
+    web_archive,
+)
 from shoptrail.llm.texts import fold_of
 from shoptrail.session import fresh_dir, materialize
 
@@ -86,3 +89,19 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         web_archive.header_value("WARC-Type").alias("record_type"),
         number("WARC-Refers-To").alias("refers_to"),
     )
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms by which each stands out."""
+    return source_divergence.divergences(_table(spark, folder, "documents"))
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat earlier passages of 20 words or more, and a digest of the others."""
+    kept = repeated_passages.remove_repeats(_table(spark, folder, "documents"), window=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def fill_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for learning to fill gaps, with digests of the output and of the text restored from it."""
+    return fill_middle.digests(_table(spark, folder, "documents"))

@@ -74,10 +74,11 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=4)
-def _byte_tables(separators: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Random values of the bytes, ASCII letters alike in either case, and which bytes are in words."""
+def _byte_tables(separators: bytes, fold: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Random values of the bytes, with ``fold`` ASCII letters alike in either case, and which bytes are in words."""
     order = np.arange(256, dtype=np.uint64)
-    order[ord("A") : ord("Z") + 1] += np.uint64(32)
+    if fold:
+        order[ord("A") : ord("Z") + 1] += np.uint64(32)
     inside = np.ones(256, dtype=bool)
     inside[list(separators)] = False
     return mix((order + np.uint64(1)) * np.uint64(_MULTIPLIER)), inside
@@ -89,14 +90,14 @@ def _powers_of(base: int, size: int) -> np.ndarray:
         return np.cumprod(np.r_[np.uint64(1), np.full(size - 1, base, np.uint64)])
 
 
-def word_hashes(text: str | None, separators: bytes = b" \t\n\v\f\r", stems: tuple[int, ...] = ()) -> np.ndarray:
-    """64-bit hashes of the words of a text in order, equal for ASCII letters of either case.
+def word_hashes(text: str | None, separators: bytes = b" \t\n\v\f\r", stems: tuple[int, ...] = (), fold: bool = True) -> np.ndarray:
+    """64-bit hashes of the words of a text in order, equal for ASCII letters of either case unless ``fold`` is off.
 
     ``stems`` adds, after these, hashes of the first so many bytes of longer words.
     A polynomial hash of each word is read off one running sum over the bytes.
     """
     data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
-    values, inside = _byte_tables(separators)
+    values, inside = _byte_tables(separators, fold)
     flags = np.zeros(len(data) + 2, np.int8)
     flags[1:-1] = inside[data]
     edges = np.flatnonzero(np.diff(flags))
@@ -125,3 +126,12 @@ def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
         for k in range(1, width):
             out = out * np.uint64(_BASE) + words[k : len(words) - width + 1 + k]
         return mix(out + np.uint64(width))
+
+
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the runs ``values[start:end]``, read off one running sum; equal runs have equal hashes wherever they lie."""
+    size = 1 << int(len(values)).bit_length()
+    with np.errstate(over="ignore"):
+        sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * _powers_of(_BASE, size)[: len(values)], out=sums[1:])
+        return mix((sums[ends] - sums[starts]) * _powers_of(pow(_BASE, -1, 1 << 64), size)[starts] + (ends - starts).astype(np.uint64))
