@@ -62,6 +62,9 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [p.toString() for p in hadoop.FileUtil.stat2Paths(found)] if found else []
 
 
+_stored: set[str] = set()
+
+
 def materialize(df, purpose: str = "stage"):
     """Write ``df`` once as a Parquet table in the shared folder and read it back.
 
@@ -74,4 +77,17 @@ def materialize(df, purpose: str = "stage"):
     spark = df.sparkSession
     path = fresh_dir(spark, purpose)
     df.write.parquet(path)
+    _stored.add(path.rsplit("/", 1)[-1])
     return spark.read.schema(df.schema).parquet(path)
+
+
+def discard(*tables) -> None:
+    """Delete tables that :func:`materialize` stored in this process, once nothing reads them any more.
+
+    Large intermediate results would otherwise stay until the shared folder is cleaned.
+    """
+    for table in tables:
+        for folder in {f.rsplit("/", 1)[0] for f in table.inputFiles()}:
+            if folder.rsplit("/", 1)[-1] in _stored:
+                path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
