@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.texts import portions, sent
+from shoptrail.llm.texts import in_small_batches, portions, sent
 from shoptrail.session import materialize
 
 ORDER = 4
@@ -115,11 +115,11 @@ class _KneserNey:
 
 
 def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``docs`` with ``_trusted`` and ``_perplexity`` per byte under a model of the documents whose doc_id is in ``trusted``.
+    """The columns of ``docs`` but ``text``, with ``_trusted`` and ``_perplexity`` per byte under a model of the documents whose doc_id is in ``trusted``.
 
-    Null and empty texts have no perplexity; without trusted text all bytes are as likely.
+    Texts are read and never handed back, so ask for what else is needed of them before. Null and empty texts have no perplexity; without trusted text all bytes are as likely.
     """
-    columns = docs.columns
+    columns = in_small_batches(docs).columns
     ids = trusted.select(F.col("doc_id").alias("_id")).filter("_id is not null").distinct()
     marked = docs.join(sent(ids), docs["doc_id"] == F.col("_id"), "left").select(*columns, F.col("_id").isNotNull().alias("_trusted"))
     middle = F.shiftright("gram", 8).bitwiseAND(255)
@@ -151,21 +151,20 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         grams, logp = table["gram"].to_numpy(), table["logp"].to_numpy()
         texts = (t.as_py() for t in documents["text"])
         found = [float(np.exp(-logp[np.searchsorted(grams, byte_grams(t))].mean())) if t else None for t in texts]
-        return documents.drop_columns("_block").append_column("_perplexity", pa.array(found, pa.float64()))
+        return documents.drop_columns(["_block", "text"]).append_column("_perplexity", pa.array(found, pa.float64()))
 
-    schema = marked.schema.add("_perplexity", "double")
+    schema = marked.drop("text").schema.add("_perplexity", "double")
     told = asked.join(answers, "gram")
     return marked.withColumn("_block", block).groupBy("_block").cogroup(told.groupBy("_block")).applyInArrow(score, schema)
 
 
 def keep_fluent(docs: DataFrame, trusted: DataFrame, quantile: float = 0.999) -> DataFrame:
     """``docs`` without those that :func:`judge` rejects; all columns stay."""
-    key = (F.xxhash64("doc_id", "lang", "text"), F.xxhash64("text"))
-    scored = perplexities(docs.select("doc_id", "lang", "text"), trusted)
-    scored = materialize(scored.select("lang", "_trusted", F.length("text").alias("_length"), "_perplexity", key[0].alias("_key"), key[1].alias("_hash")), "perplexities")
-    rejected = materialize(judge(scored, quantile).filter("not _kept").select("_key", "_hash").distinct(), "rejected")
-    marked = docs.withColumn("_key", key[0]).withColumn("_hash", key[1])
-    return marked.join(sent(rejected), ["_key", "_hash"], "left_anti").select(docs.columns)
+    key = F.struct(F.xxhash64("doc_id", "lang", "text"), F.xxhash64("text"))
+    scored = perplexities(docs.select("doc_id", "lang", "text", F.length("text").alias("_length"), key.alias("_key")), trusted)
+    judged = judge(materialize(scored.drop("doc_id"), "perplexities"), quantile)
+    rejected = sent(materialize(judged.filter("not _kept").select("_key").distinct(), "rejected"))
+    return docs.join(rejected, key == rejected["_key"], "left_anti")
 
 
 def judge(scored: DataFrame, quantile: float = 0.999) -> DataFrame:

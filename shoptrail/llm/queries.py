@@ -71,9 +71,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of each document under a model of the good ones, and whether it is kept."""
-    docs = _table(spark, folder, "documents").select("doc_id", "lang", "text")
+    docs = _table(spark, folder, "documents").select("doc_id", "lang", "text", F.length("text").alias("_length"))
     scored = perplexity.perplexities(docs, _table(spark, folder, "labels").filter("quality = 1"))
-    scored = scored.withColumn("_length", F.length("text")).drop("text")
     return perplexity.judge(materialize(scored, "perplexities")).select("doc_id", "lang", F.col("_perplexity").alias("perplexity"), F.col("_kept").alias("kept"))
 
 

@@ -39,6 +39,16 @@ def sent(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MOST_SENT else keys
 
 
+#: Bytes of rows that Spark passes to a Python worker at a time.
+BATCH_BYTES = 4_000_000
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, of which Spark now passes a few megabytes at a time to Python, however long the texts; the session keeps this setting."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return docs
+
+
 def portions(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, so what is derived from them stays small too."""
     for batch in batches:
@@ -52,7 +62,7 @@ def from_texts(
 
     Batches stay in Arrow, so ids beside nulls keep all their digits.
     """
-    rows = docs.select(*keep, F.col(text).alias("_text"))
+    rows = in_small_batches(docs).select(*keep, F.col(text).alias("_text"))
     schema = StructType(rows.schema.fields[:-1] + StructType.fromDDL(found).fields)
     types = to_arrow_schema(schema)
 
