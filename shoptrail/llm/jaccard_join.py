@@ -22,12 +22,16 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.components import components
 from shoptrail.llm.texts import WORD, from_texts, mix, portions, sent, shingle_hashes, word_hashes
-from shoptrail.session import materialize
+from shoptrail.session import discard, materialize
 
 _WORD_BITS = 18
 
-#: N-grams in more than one of so many documents are frequent; there are at most this many times the mean set size.
-FREQUENT_ONE_IN = 2000
+#: N-grams found in more documents than this are frequent, whatever the size of the corpus, so few documents meet at a rare one.
+FREQUENT = 32
+
+#: Frequent n-grams are known by one of 2 ** 26 bits each: 8 MB, whatever the size of the corpus. Another n-gram with the
+#: same bit counts as frequent too, which costs time and changes no result.
+_FREQUENT_BITS, _BLOCK_BITS = 26, 20
 
 
 def _sets(texts, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -77,6 +81,27 @@ def _counts(width: int):
     return count
 
 
+def _bits(group: pa.Table) -> pa.Table:
+    """The marked bits of one block of the table of frequent n-grams."""
+    marks = np.zeros(1 << _BLOCK_BITS, bool)
+    marks[group["bit"].to_numpy() & ((1 << _BLOCK_BITS) - 1)] = True
+    return pa.table({"block": [group["bit"][0].as_py() >> _BLOCK_BITS], "bits": [np.packbits(marks).tobytes()]})
+
+
+def _frequent_bits(often: DataFrame) -> np.ndarray:
+    """One bit for each n-gram hash in ``often`` (key), packed in the tasks."""
+    bits = often.select(F.shiftrightunsigned("key", 64 - _FREQUENT_BITS).alias("bit")).distinct()
+    packed = np.zeros((1 << (_FREQUENT_BITS - _BLOCK_BITS), 1 << (_BLOCK_BITS - 3)), np.uint8)
+    for block, marks in bits.groupBy(F.shiftright("bit", _BLOCK_BITS)).applyInArrow(_bits, "block long, bits binary").collect():
+        packed[block] = np.frombuffer(marks, np.uint8)
+    return packed.ravel()
+
+
+def _is_frequent(grams: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    at = (grams >> np.uint64(64 - _FREQUENT_BITS)).astype(np.int64)
+    return (bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
+
+
 def _classes(size: int, percent: int) -> int:
     """How many classes frequent n-grams fall into, for sets of about this size."""
     return max(1, (1 << (size.bit_length() - 1)) * (100 - percent) // 100)
@@ -126,15 +151,26 @@ def _index(width: int, percent: int, rarity: np.ndarray, frequent: np.ndarray):
             least = seen[first]
             for k in range(1, min(width, len(words))):
                 least = np.minimum(least, seen[first + k])
-            at = np.searchsorted(frequent, grams)
-            common = at < len(frequent)
-            common[common] = frequent[at[common]] == grams[common]
-            entries, reach = _prefix(grams, least, common, percent)
+            entries, reach = _prefix(grams, least, _is_frequent(grams, frequent), percent)
             yield *_key(grams), len(grams), entries.view(np.int64), reach
 
     return index
 
 
+def _without_repeats(shared: DataFrame) -> DataFrame:
+    """``shared`` with one of the entries that lie in the same sets: the first, at which the sets may differ most in size.
+
+    Two long texts with a passage in common share hundreds of entries, which would all bring up the same pair.
+    """
+    name = F.xxhash64("id")
+    members = [F.count("*"), F.sum(F.shiftrightunsigned(name, 33)), F.sum(name.bitwiseAND((1 << 31) - 1))]
+    groups = shared.groupBy("entry").agg(*[m.alias(f"m{k}") for k, m in enumerate(members)], F.min(F.struct("id", "place")).alias("lead"))
+    first = groups.groupBy("m0", "m1", "m2").agg(F.min(F.struct("lead.place", "entry")).alias("first")).select("first.entry")
+    found = materialize(shared.join(first, "entry", "left_semi"), "index")
+    discard(shared)
+    return found
+
+
 def _alike(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose sets are at least ``percent`` alike; only the texts of these nodes are read again."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -146,7 +182,9 @@ def _alike(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, perc
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     union = F.size("grams_a") + F.size("grams_b") - shared
     # a text in several equal rows gives equal pairs
-    return materialize(pairs.join(left, "a").join(right, "b").filter(100 * shared >= percent * union).select("a", "b").distinct(), "links")
+    links = materialize(pairs.join(left, "a").join(right, "b").filter(100 * shared >= percent * union).select("a", "b").distinct(), "links")
+    discard(wanted, grams)
+    return links
 
 
 def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -159,28 +197,30 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     counts = materialize(docs.select("text").mapInArrow(_counts(width), "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")), "counts")
-    total = docs.count()
     rarity = np.zeros(1 << _WORD_BITS, np.int64)
     words = counts.filter("kind = 0").toPandas()
     rarity[words["key"]] = words["n"]
-    often = counts.filter((F.col("kind") == 1) & (F.col("n") > max(8, total // FREQUENT_ONE_IN)))
-    frequent = np.sort(often.select("key").toPandas()["key"].to_numpy(np.int64).view(np.uint64))
+    frequent = _frequent_bits(counts.filter((F.col("kind") == 1) & (F.col("n") > FREQUENT)))
+    discard(counts)
 
     schema = "key1 long, key2 long, n int, entries array<long>, reach array<long>"
-    rows = materialize(from_texts(docs, _index(width, percent, rarity, frequent), schema, ("doc_id", "text_hash")), "sets")
+    indexed = materialize(from_texts(docs, _index(width, percent, rarity, frequent), schema, ("doc_id", "text_hash")), "sets")
+    rows = materialize(indexed.drop("entries", "reach"), "rows")
     # equal sets are one node, numbered by the place of its row and known by its least doc_id
     firsts = rows.filter("n > 0").groupBy("key1", "key2", "n").agg(F.min(F.struct("doc_id", "text_hash")).alias("row"))
     nodes = materialize(firsts.select("key1", "key2", "n", "row.*", F.monotonically_increasing_id().alias("id")), "nodes")
     firsts = nodes.select("id", "key1", "key2", F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"))
     own = ["key1", "key2"]
     entries = (
-        rows.join(sent(firsts), own).filter(F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_hash") == F.col("_hash")))
+        indexed.join(sent(firsts), own).filter(F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_hash") == F.col("_hash")))
         .select("id", "n", F.posexplode(F.arrays_zip("entries", "reach")).alias("place", "e"))
         .select("id", "n", "place", F.col("e.entries").alias("entry"), F.col("e.reach").alias("reach"))
     )
     # most entries are in one set only and go no further
     common = entries.groupBy("entry").agg(F.count("*").alias("_n")).filter("_n > 1").select("entry")
     shared = materialize(entries.join(common, "entry", "left_semi").distinct(), "shared-entries")
+    discard(indexed)
+    shared = _without_repeats(shared)
     room = F.struct((F.col("reach") - F.col("n")).alias("room"), "id", "n", "reach")
     shared = shared.join(shared.groupBy("entry").agg(F.max(room).alias("centre")), "entry")
     fits = (F.col("n") <= F.col("centre.reach")) & (F.col("centre.n") <= F.col("reach")) & (F.col("id") != F.col("centre.id"))
