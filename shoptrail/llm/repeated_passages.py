@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from shoptrail.llm.texts import portions, shingle_hashes, span_hashes, word_hashes
-from shoptrail.session import materialize
+from shoptrail.session import discard, materialize
 
 #: Words in the n-grams that serve as anchors.
 ANCHOR_WORDS = 5
@@ -196,7 +196,8 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """Runs of windows of ``docs`` (doc_id, text_hash, text) with, in ``repeated``, those that also start earlier, as offsets; null stands for all."""
     runs = materialize(_find_runs(docs, window), "runs")
     counts = runs.groupBy("anchor").agg(F.count("*").alias("places"), (F.min("content") != F.max("content")).alias("varied")).filter("places > 1")
-    shared = materialize(runs.join(counts, "anchor"), "shared-runs")
+    shared = materialize(runs.join(materialize(counts, "shared-anchors"), "anchor"), "shared-runs")
+    discard(runs)
     common = F.col("varied") & (F.col("places") > COMMON_ANCHOR)
     shared, hot = (shared.filter(which).select(runs.columns) for which in (~common, common))
     shared = shared.select(*_DOC, "anchor", "content", "start", "windows")
