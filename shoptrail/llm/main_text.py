@@ -1,12 +1,14 @@
 """Main text of web pages by tag-path ratios.
 
-Each piece of text lies on a path of tags from the root. For every path of a
-page, the length and the punctuation of its texts are summed and divided by its
-number of texts: running prose scores high, menus and labels low. The scores
-are smoothed over the page's order, so a short paragraph shares the score of
-its neighbours, then length and punctuation ratios are fused into one score,
-and paths above a threshold hold the content. The article is what lies in the
-containers of those paths, headings and short paragraphs included.
+Each piece of text lies on a path of tags from the root; a class, id or role
+that names a usual side part, such as an advert, is part of the path. For every
+path of a page, the length and the punctuation of its texts are summed and
+divided by its number of texts: running prose scores high, menus and labels
+low. The ratios are smoothed over the page's order, so a short paragraph shares
+the score of its neighbours, fused into one score, and weighed by what the path
+says of itself. Paths above a threshold hold the content. The article is what
+lies around them: headings and short paragraphs are kept, while side parts stay
+out unless their own ratio passes.
 """
 
 from __future__ import annotations
@@ -26,45 +28,74 @@ _BLOCKS = frozenset(
     " header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _CONTAINERS = frozenset("article main section div td body html blockquote".split())
-_NEVER = frozenset(
-    "head title script style noscript template nav header footer aside form button select option textarea iframe svg object dialog menu".split()
-)
-#: Words in class, id or role that mark what isn't the article.
-_ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|promo\w*|sponsor\w*|banner|sidebar|aside|menu|nav\w*|breadcrumbs?|header|footer|comments?|disqus|repl(?:y|ies)"
-    r"|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|share|social|related|widget|complementary|contentinfo)(?:$|[\s_-])",
+#: Tags whose text is never shown as prose.
+_NEVER = frozenset("head title script style noscript template form button select option textarea iframe svg object dialog".split())
+#: Tags for what surrounds an article, and the weight of their texts.
+_AROUND, _AROUND_WEIGHT = frozenset("nav header footer aside menu".split()), 0.1
+#: Words in class, id or role that name side parts, and others that may as well be an article's own subject.
+_SIDE = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|promo\w*|sponsor\w*|sidebar|aside|menu|nav\w*|breadcrumbs?|footer|comments?|disqus|repl(?:y|ies)"
+    r"|cookies?|consent|popup|modal|newsletter|subscribe|complementary|contentinfo)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+_PERHAPS_SIDE = re.compile(r"(?:^|[\s_-])(?:banner|header|notice|alert|share|social|related|widget)(?:$|[\s_-])", re.IGNORECASE)
+_SIDE_WEIGHT, _PERHAPS_WEIGHT = 0.2, 0.6
 _PUNCTUATION = re.compile(r"[.,;:!?¿¡…。，、！？]")
 
 
+class _Element:
+    """An open tag: its path, whether its text is never shown, its weight, and the part of the page around it."""
+
+    __slots__ = ("tag", "path", "hidden", "weight", "part", "article")
+
+    def __init__(self, tag: str, path: int, hidden: bool, weight: float, part: int, article: bool) -> None:
+        self.tag, self.path, self.hidden, self.weight, self.part, self.article = tag, path, hidden, weight, part, article
+
+
 class _Page(HTMLParser):
-    """Collects text by block: (path, container, text), without what is never part of an article."""
+    """Collects texts by block: path, weight, part of the page, and text. Takes time in proportion to the page, however deep its tags."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # tag, whether it or a tag around it is left out, container
-        self.blocks: list[tuple[str, int, list[str]]] = []
-        self.containers: list[tuple[str, int]] = [("", 0)]  # tag and outer container
+        self.root = _Element("", 0, False, 1.0, 0, False)
+        self.open: list[_Element] = []
+        self.places: dict[str, list[int]] = defaultdict(list)  # of the open tags of each name
+        self.paths: dict[tuple[int, str, float], int] = {}
+        self.parts = 0
+        self.blocks: list[tuple[int, float, int, list[str]]] = []
         self.fresh = True
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Any ``<![`` is a comment up to the next ``>``, as browsers have it."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self.fresh = True
-            self._close(("p",))  # a block ends an open paragraph
+            self._close("p", ("article", "table", "body"))  # a block ends an open paragraph
             if tag in ("li", "td", "th", "tr", "dd", "dt"):
-                self._close((tag,), within=("ul", "ol", "table", "dl"))
+                self._close(tag, ("ul", "ol", "table", "dl"))
         if tag in _VOID:
             if tag == "br":
                 self.handle_data(" ")
             return
-        hidden, container = self.open[-1][1:] if self.open else (False, 0)
+        around = self.open[-1] if self.open else self.root
         marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        hidden = hidden or tag in _NEVER or bool(marks and tag not in ("html", "body", "article", "main") and _ASIDE.search(marks)) or any(k == "hidden" for k, _ in attrs)
-        if tag in _CONTAINERS:
-            self.containers.append((tag, container))
-            container = len(self.containers) - 1
-        self.open.append((tag, hidden, container))
+        own = _AROUND_WEIGHT if tag in _AROUND else 1.0
+        if marks and tag not in ("html", "body", "article", "main"):
+            if _SIDE.search(marks):
+                own = min(own, _SIDE_WEIGHT)
+            elif _PERHAPS_SIDE.search(marks):
+                own = min(own, _PERHAPS_WEIGHT if around.article else _SIDE_WEIGHT)
+        hidden = around.hidden or tag in _NEVER or any(k == "hidden" for k, _ in attrs)
+        path = around.path if tag not in _BLOCKS and own == 1.0 else self.paths.setdefault((around.path, tag, own), len(self.paths) + 1)
+        part, article = around.part, around.article
+        if tag in _CONTAINERS and not article:  # an article with all that it holds is one part
+            self.parts += 1
+            part, article = self.parts, tag in ("article", "main")
+        self.places[tag].append(len(self.open))
+        self.open.append(_Element(tag, path, hidden, min(around.weight, own), part, article))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -72,39 +103,38 @@ class _Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.fresh = True
-        self._close((tag,))
+        self._close(tag, ("article", "table", "body"))
 
-    def _close(self, tags: tuple[str, ...], within: tuple[str, ...] = ("article", "table", "body")) -> None:
-        """End the innermost open one of these tags, with all tags in it."""
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] in tags:
-                del self.open[k:]
-                return
-            if self.open[k][0] in within:
-                return
+    def _close(self, tag: str, within: tuple[str, ...]) -> None:
+        """End the innermost open ``tag`` with all tags in it, unless one of ``within`` lies between."""
+        at = self.places[tag][-1] if self.places[tag] else -1
+        if at < 0 or any(self.places[w] and self.places[w][-1] > at for w in within):
+            return
+        while len(self.open) > at:
+            self.places[self.open.pop().tag].pop()
 
     def handle_data(self, data: str) -> None:
-        hidden, container = self.open[-1][1:] if self.open else (False, 0)
-        if hidden:
+        around = self.open[-1] if self.open else self.root
+        if around.hidden:
             return
         if self.fresh or not self.blocks:
             if not data.strip():
                 return
-            self.blocks.append(("/".join(x[0] for x in self.open if x[0] in _BLOCKS), container, []))
+            self.blocks.append((around.path, around.weight, around.part, []))
             self.fresh = False
-        self.blocks[-1][2].append(data)
+        self.blocks[-1][3].append(data)
 
 
-def _scores(blocks: list[tuple[str, int, str]], reach: int = 2) -> np.ndarray:
-    """The fused, smoothed path ratio of each block."""
-    sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(3))
-    for path, _, text in blocks:
-        sums[path] += (len(text), len(_PUNCTUATION.findall(text)), 1)
-    ratios = np.array([sums[path][:2] / sums[path][2] for path, _, _ in blocks])
-    weights = np.exp(-0.5 * np.arange(-reach, reach + 1) ** 2)
+def _scores(paths: np.ndarray, weights: np.ndarray, texts: list[str], reach: int = 2) -> np.ndarray:
+    """The fused, smoothed and weighed path ratio of each block; side parts gain nothing from their neighbours."""
+    _, own = np.unique(paths, return_inverse=True)
+    texts_on = np.bincount(own)
+    ratios = np.stack([np.bincount(own, values) / texts_on for values in ([len(t) for t in texts], [len(_PUNCTUATION.findall(t)) for t in texts])], axis=1)[own]
+    near = np.exp(-0.5 * np.arange(-reach, reach + 1) ** 2)
     padded = np.pad(ratios, ((reach, reach), (0, 0)), mode="edge")
-    smooth = sum(w * padded[k : k + len(ratios)] for k, w in enumerate(weights)) / weights.sum()
-    return np.sqrt(smooth[:, 0] * (1 + smooth[:, 1]))
+    smooth = sum(w * padded[k : k + len(ratios)] for k, w in enumerate(near)) / near.sum()
+    own, smooth = (np.sqrt(r[:, 0] * (1 + r[:, 1])) for r in (ratios, smooth))
+    return np.where(weights < 1, np.minimum(own, smooth), smooth) * weights
 
 
 def main_text(html: str | None, threshold: float = 0.3) -> str:
@@ -115,23 +145,14 @@ def main_text(html: str | None, threshold: float = 0.3) -> str:
     page = _Page()
     page.feed(html or "")
     page.close()
-    blocks = [(path, container, " ".join("".join(parts).split())) for path, container, parts in page.blocks]
-    blocks = [x for x in blocks if x[2]]
-    if not blocks:
+    blocks = [(*about, text) for *about, parts in page.blocks if (text := " ".join("".join(parts).split()))]
+    if all(weight <= _SIDE_WEIGHT for _, weight, _, _ in blocks):  # a page of side parts has no article
         return ""
-    scores = _scores(blocks)
-    chosen = {_outermost(page.containers, c) for (_, c, _), s in zip(blocks, scores) if s >= threshold * scores.max()}
-    return "\n\n".join(text for _, c, text in blocks if _outermost(page.containers, c) in chosen)
-
-
-def _outermost(containers: list[tuple[str, int]], at: int) -> int:
-    """The article or main part that a container lies in, or else the container."""
-    found, up = at, at
-    while up:
-        if containers[up][0] in ("article", "main"):
-            found = up
-        up = containers[up][1]
-    return found
+    paths, weights, parts, texts = zip(*blocks)
+    scores = _scores(np.array(paths), np.array(weights), texts)
+    content = scores >= threshold * scores.max()
+    chosen = {part for part, holds in zip(parts, content) if holds}
+    return "\n\n".join(text for text, part, weight, holds in zip(texts, parts, weights, content) if part in chosen and (holds or weight == 1))
 
 
 def extract(pages: DataFrame) -> DataFrame:
