@@ -18,20 +18,26 @@ LEAST_SHARED_BYTES = 1000
 _END = "\r\n"
 
 
+#: The profile of a revisit whose payload has the digest of an earlier one.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
+
 def _header(*lines: tuple[str, Column]) -> Column:
     """Header lines of a record as one text; lines with a null value are left out."""
     parts = [F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit(_END)) for name, value in lines]
     return F.concat(F.lit(f"WARC/1.1{_END}"), *[F.coalesce(part, F.lit("")) for part in parts], F.lit(_END))
 
 
-def to_records(pages: DataFrame) -> DataFrame:
+def to_records(pages: DataFrame, captured: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """WARC records of web pages (page_id, url, html): headers, payload and digest for each row.
 
     Of records with equal payloads of at least 1000 bytes, that with the
     largest page_id is the response and the others are revisits that refer to
     it; rows that repeat this page_id are responses too. Smaller payloads are
     all responses. A null html is an empty payload. A null page_id counts as
-    smaller than any other.
+    smaller than any other. ``captured`` is the WARC-Date of all records, a UTC
+    time; pages don't tell when they were fetched, and the current time would
+    make reruns differ.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"), F.sha1(payload).alias("sha1"), F.octet_length(payload).alias("bytes"))
@@ -47,8 +53,10 @@ def to_records(pages: DataFrame) -> DataFrame:
     headers = _header(
         ("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         ("WARC-Record-ID", record_id(F.col("page_id"))),
+        ("WARC-Date", F.lit(captured)),
         ("WARC-Target-URI", url),
         ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "sha1")),
+        ("WARC-Profile", F.when(revisit, F.lit(SAME_PAYLOAD))),
         ("WARC-Refers-To", F.when(revisit, record_id(F.col("original")))),
         ("Content-Type", F.lit("text/html; charset=utf-8")),
         ("Content-Length", F.when(revisit, F.lit(0)).otherwise(F.col("bytes"))),
@@ -72,6 +80,6 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def header_value(name: str) -> Column:
-    """The value of a header line of a record; null if the record has none."""
-    found = F.regexp_extract(F.col("headers").cast("string"), f"(?m)^{name}: ([^\r\n]*)\r?$", 1)
+    """The value of a header line of a record; null if the record has none. Only line feeds end lines, as some urls hold other line breaks."""
+    found = F.regexp_extract(F.col("headers").cast("string"), f"(?md)^{name}: ([^\r\n]*)\r?$", 1)
     return F.when(found != "", found)
