@@ -1,7 +1,7 @@
 """Mixing sources to target weights.
 
 Each source's documents, in a pseudorandom order, form one stream of words that
-is cut into blocks of fixed length. Every output shard draws how many blocks it
+is cut into blocks of one length. Every output shard draws how many blocks it
 takes from each source from a multinomial distribution over what the source
 still owes. The draws of a source are slots 0, 1, 2, ...; a pseudorandom
 permutation of the source's block numbers, a new one for each pass over the
@@ -23,6 +23,9 @@ from shoptrail.session import materialize
 BLOCK_WORDS = 128
 SHARDS = 64
 
+#: About as many slots go to one shard at most.
+SHARD_SLOTS = 1_000_000
+
 #: A source is taken at most this many times.
 MOST_PASSES = 3
 
@@ -106,7 +109,10 @@ def pack(docs: DataFrame) -> DataFrame:
 
 
 def plan_sources(sized: DataFrame, weights=None, block_words: int = BLOCK_WORDS) -> pd.DataFrame:
-    """One row per source: size, weight, target, blocks and quota (blocks to draw).
+    """One row per source: size, weight, target, block length, blocks and quota (blocks to draw).
+
+    Blocks of a source have one length: ``block_words``, or in a small source
+    a hundredth of it, so that what it gives comes near its target.
 
     Sources are in order of their code points, null last. ``weights`` is a
     function of that order's index; by default 1, 2, 3, repeating.
@@ -116,14 +122,19 @@ def plan_sources(sized: DataFrame, weights=None, block_words: int = BLOCK_WORDS)
     weight = weights or (lambda k: 1 + k % 3)
     sources["weight"] = [float(weight(k)) for k in sources.index]
     sources["target"] = target_words(sources["source_size"], sources["weight"])
-    sources["blocks"] = -(-sources["source_size"] // block_words)
+    sources["length"] = (sources["source_size"] // 100).clip(1, block_words)
+    sources["blocks"] = -(-sources["source_size"] // sources["length"])
     per_word = sources["blocks"] / sources["source_size"].clip(lower=1)
     sources["quota"] = np.minimum((sources["target"] * per_word).round(), MOST_PASSES * sources["blocks"]).astype(np.int64)
     return sources
 
 
-def draw_slots(spark, sources: pd.DataFrame, shards: int = SHARDS, seed: int = 20) -> DataFrame:
-    """The mixture's slots: shard, source, slot (a number in the source) and block, one row each."""
+def draw_slots(spark, sources: pd.DataFrame, shards: int | None = None, seed: int = 20) -> DataFrame:
+    """The mixture's slots: shard, source, slot (a number in the source) and block, one row each.
+
+    By default there are ``SHARDS`` shards, or more where they would have over ``SHARD_SLOTS`` slots.
+    """
+    shards = shards or max(SHARDS, int(sources["quota"].sum()) // SHARD_SLOTS)
     drawn = _draws(sources["quota"].to_numpy(), shards, seed)
     first = np.cumsum(drawn, axis=0) - drawn
     shard, source = np.nonzero(drawn)
@@ -137,14 +148,20 @@ def draw_slots(spark, sources: pd.DataFrame, shards: int = SHARDS, seed: int = 2
     )
 
 
-def _pieces(packed: DataFrame, block_words: int) -> DataFrame:
-    """One row for each block that a document's words lie in: ``block``, and ``skip`` and ``words`` in the document."""
+def _with_length(packed: DataFrame, sources: pd.DataFrame) -> DataFrame:
+    """``packed`` with the ``length`` of its source's blocks."""
+    lengths = packed.sparkSession.createDataFrame([(s, int(n)) for s, n in zip(sources["source"], sources["length"])], "_source string, length long")
+    return packed.join(F.broadcast(lengths), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+
+
+def _pieces(packed: DataFrame) -> DataFrame:
+    """One row for each block of ``length`` words that a document's words lie in: ``block``, and ``skip`` and ``words`` in the document."""
     last = F.col("start") + F.col("size") - 1
     return (
         packed.filter("size > 0")
-        .withColumn("block", F.explode(F.sequence(F.expr(f"start div {block_words}"), F.floor(last / block_words))))
-        .withColumn("skip", F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0)))
-        .withColumn("words", F.least((F.col("block") + 1) * block_words - F.col("start"), F.col("size")) - F.col("skip"))
+        .withColumn("block", F.explode(F.sequence(F.expr("start div length"), F.floor(last / F.col("length")))))
+        .withColumn("skip", F.greatest(F.col("block") * F.col("length") - F.col("start"), F.lit(0)))
+        .withColumn("words", F.least((F.col("block") + 1) * F.col("length") - F.col("start"), F.col("size")) - F.col("skip"))
     )
 
 
@@ -162,7 +179,7 @@ def words_taken(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     slots = draw_slots(docs.sparkSession, sources)
     times = slots.groupBy("source", "block").agg(F.count("*").alias("times")).select(F.col("source").alias("_source"), F.col("block").alias("_block"), "times")
     taken = (
-        _pieces(pack(sized), block_words)
+        _pieces(_with_length(pack(sized), sources))
         .join(times, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")), "left")
         .groupBy("source", "start", "doc_id", "size")
         .agg(F.coalesce(F.sum(F.col("words") * F.col("times")), F.lit(0)).alias("taken"))
@@ -184,16 +201,17 @@ def mixture(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     left out, as they fill no block.
     """
     sized = docs.select("doc_id", "source", "text", word_count(F.col("text")).alias("size"))
-    slots = draw_slots(docs.sparkSession, plan_sources(sized, block_words=block_words))
+    sources = plan_sources(sized, block_words=block_words)
+    slots = draw_slots(docs.sparkSession, sources)
 
-    def cut(start: int, text: str) -> list[tuple[int, int, str]]:
+    def cut(start: int, length: int, text: str) -> list[tuple[int, int, str]]:
         begins = [m.start() for m in re.finditer(WORD, text)]
-        cuts = range(block_words - start % block_words, len(begins), block_words)
+        cuts = range(length - start % length, len(begins), length)
         edges, places = [0, *(begins[k] for k in cuts), len(text)], [start, *(start + k for k in cuts)]
-        return [(place // block_words, place, text[a:b]) for place, a, b in zip(places, edges, edges[1:])]
+        return [(place // length, place, text[a:b]) for place, a, b in zip(places, edges, edges[1:])]
 
-    placed = pack(sized.filter("size > 0")).withColumn("text", F.concat_ws(":", "start", "text"))
-    cut_all = lambda texts: [(cut(int(start), text),) for start, _, text in (t.partition(":") for t in texts)]
+    placed = _with_length(pack(sized.filter("size > 0")), sources).withColumn("text", F.concat_ws(":", "start", "length", "text"))
+    cut_all = lambda texts: [(cut(int(start), int(length), text),) for start, length, text in (t.split(":", 2) for t in texts)]
     parts = from_texts(placed, cut_all, "parts array<struct<_block:long,start:long,text:string>>", ("source", "doc_id"))
     parts = parts.select(F.col("source").alias("_source"), "doc_id", F.inline("parts"))
     same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block"))
