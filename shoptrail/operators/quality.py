@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import whole_seconds_between
+from shoptrail.functions.columns import guarded_ratio, whole_seconds_between
 from shoptrail.functions.parsing import is_blank, iso_instant, strict_record
 from shoptrail.operators.cleaning import CLEANING_STEPS, clean_events, parse_lines
 from shoptrail.operators.relational import small_side
@@ -398,3 +398,21 @@ def late_arrivals_by_producer(lines: DataFrame, files: DataFrame) -> DataFrame:
     return out.withColumn("late_share", F.col("late_rows") / F.col("rows")).select(
         "landing_day", "producer", "rows", "late_rows", "late_share", "reopened_hours"
     )
+
+
+def revenue_restatements(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per event day and landing day: the purchases that landed then, and the day's revenue as known at its end.
+
+    Purchases are summed per file before they meet the manifest.
+    """
+    sales = clean_events(lines, keep=("file_id",)).where(
+        (F.col("event_type") == "purchase") & F.col("revenue").isNotNull() & F.col("event_ts").isNotNull()
+    )
+    per_file = sales.groupBy("file_id", F.col("event_date").alias("event_day")).agg(F.count(F.lit(1)).alias("purchases"), F.sum("revenue").alias("revenue"))
+    daily = per_file.join(files.select("file_id", F.to_date("landed_at").alias("landing_day")), "file_id").groupBy("event_day", "landing_day").agg(
+        F.sum("purchases").alias("purchases"), F.sum("revenue").alias("added_revenue")
+    )
+    day = Window.partitionBy("event_day")
+    so_far = day.orderBy("landing_day").rowsBetween(Window.unboundedPreceding, 0)
+    known = daily.withColumn("known_revenue", F.sum("added_revenue").over(so_far)).withColumn("_all", F.max("known_revenue").over(day))
+    return known.withColumn("known_share", guarded_ratio(F.col("known_revenue"), F.col("_all"))).drop("_all")

@@ -9,12 +9,13 @@ session table, where adaptive execution splits a skewed session.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import guarded_ratio, whole_seconds_between
-from shoptrail.operators.ordered import consecutive_pair_counts, gap_session_fragments, time_bucket
+from shoptrail.operators.ordered import bucketed, consecutive_pair_counts, gap_session_fragments, time_bucket
 from shoptrail.operators.relational import filter_present, small_side, type_count
+from shoptrail.operators.reports import search_terms
 from shoptrail.session import materialize
 
 # Session length buckets: label and inclusive lower bound, ascending.
@@ -255,3 +256,67 @@ def session_landing_spread(clean_with_origin: DataFrame, files: DataFrame) -> Da
     return out.withColumn(
         "landing_span_seconds", whole_seconds_between(F.col("last_landed_at"), F.col("first_landed_at"))
     ).select("session_id", "files", "events", "first_landed_at", "last_landed_at", "landing_span_seconds")
+
+
+def products_after_search(silver: DataFrame) -> DataFrame:
+    """Per search term and product: what searching sessions went on to view and buy.
+
+    A view or purchase is credited to the session's latest strictly earlier
+    search, once to each distinct term searched at that time. Rows are shuffled
+    by (session, time bucket); only each bucket's last search is carried on, so
+    no task holds a whole session.
+    """
+    searches = search_terms(silver).groupBy("session_id", "event_ts").agg(F.collect_set("term").alias("terms"))
+    goods = silver.where(F.col("event_type").isin("page_view", "purchase") & F.col("product_id").isNotNull() & F.col("event_ts").isNotNull())
+    rows = goods.select("session_id", "event_ts", "product_id", "event_type", "revenue").unionByName(searches, allowMissingColumns=True)
+    rows = bucketed(rows.withColumn("_at", F.unix_micros("event_ts")), ["session_id"], time_bucket(F.col("event_ts")))
+    earlier = Window.partitionBy("session_id", "_b").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    last = rows.where(F.col("terms").isNotNull()).groupBy("session_id", "_b").agg(F.max_by("terms", "_at").alias("_last"))
+    buckets = rows.select("session_id", "_b").distinct().join(last, ["session_id", "_b"], "left")
+    before = Window.partitionBy("session_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = buckets.select("session_id", "_b", F.last("_last", ignorenulls=True).over(before).alias("_carried"))
+    credited = (
+        rows.withColumn("_own", F.last("terms", ignorenulls=True).over(earlier))
+        .where(F.col("product_id").isNotNull())
+        .join(carried, ["session_id", "_b"])
+        .withColumn("term", F.explode(F.coalesce("_own", "_carried")))
+    )
+    per_session = credited.groupBy("term", "product_id", "session_id").agg(
+        F.count_if(F.col("event_type") == "page_view").alias("views"), F.count_if(F.col("event_type") == "purchase").alias("purchases"), F.sum("revenue").alias("revenue")
+    )
+    return per_session.groupBy("term", "product_id").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("views").alias("views"), F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue")
+    )
+
+
+def product_return_rate(silver: DataFrame) -> DataFrame:
+    """Per product and week: units put into carts, and those the same session took out again.
+
+    A removal takes out at most what the cart holds then. With ``low`` the
+    lowest running total of adds minus removals (0 if that never falls below),
+    a cart ends with total minus low units, so time buckets of a session need
+    only their sum and their lowest point to be combined.
+    """
+    rows = silver.where(
+        F.col("event_type").isin("add_to_cart", "remove_from_cart") & F.col("product_id").isNotNull() & F.col("quantity").isNotNull() & F.col("event_ts").isNotNull()
+    )
+    added = F.col("event_type") == "add_to_cart"
+    change = F.when(added, F.col("quantity")).otherwise(-F.col("quantity")).cast("long")
+    group = ["session_id", "product_id"]
+    moves = bucketed(rows.select(*group, "event_ts", (~added).alias("_out"), change.alias("_change")), group, time_bucket(F.col("event_ts")))
+    so_far = Window.partitionBy(*group, "_b").orderBy("event_ts", "_out").rowsBetween(Window.unboundedPreceding, 0)
+    buckets = moves.withColumn("_total", F.sum("_change").over(so_far)).groupBy(*group, "_b").agg(
+        F.sum("_change").alias("_sum"),
+        F.min("_total").alias("_low"),
+        F.sum(F.when(~F.col("_out"), F.col("_change"))).alias("_added"),
+        F.min(F.when(~F.col("_out"), F.col("event_ts"))).alias("_first_add"),
+    )
+    before = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carts = buckets.withColumn("_low", F.coalesce(F.sum("_sum").over(before), F.lit(0)) + F.col("_low")).groupBy(*group).agg(
+        F.sum("_added").alias("added"), F.min("_first_add").alias("first_add"), (F.sum("_sum") - F.least(F.min("_low"), F.lit(0))).alias("left")
+    )
+    week = F.to_date(F.date_trunc("week", "first_add")).alias("week")
+    weekly = carts.where(F.col("first_add").isNotNull()).groupBy("product_id", week).agg(
+        F.sum("added").alias("added_units"), F.sum(F.col("added") - F.col("left")).alias("removed_units")
+    )
+    return weekly.withColumn("return_rate", guarded_ratio(F.col("removed_units"), F.col("added_units")))

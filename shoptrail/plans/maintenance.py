@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from shoptrail.operators import reports
 from shoptrail.operators.cleaning import clean_events
 from shoptrail.plans import catalog
-from shoptrail.schemas import CLEAN_COLUMNS, HOUR_KEYS
+from shoptrail.schemas import CLEAN_COLUMNS, CLEAN_DATA_SCHEMA, HOUR_KEYS
 from shoptrail.session import matching_paths, materialize, use_utc
-from shoptrail.sources.sinks import BATCH_KEY, export_result, write_silver
+from shoptrail.sources.sinks import BATCH_KEY, export_result, read_silver, write_silver
 
 # Compaction target: at most one file per this many bytes of a partition.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -41,14 +41,7 @@ def reprocess_hours(lines: DataFrame, clean_root: str, hours: list[str], batched
     if batched:
         write_silver(rows, clean_root, batch_id=REPROCESSED_BATCH)
     else:
-        (
-            rows.select(*CLEAN_COLUMNS)
-            .hint("rebalance", *HOUR_KEYS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*HOUR_KEYS)
-            .parquet(clean_root)
-        )
+        replace_hours(rows, clean_root)
     # dynamic overwrite leaves partitions alone that get no rows
     filled = {tuple(r) for r in rows.select(*HOUR_KEYS).distinct().collect()}
     spark = lines.sparkSession
@@ -62,6 +55,55 @@ def reprocess_hours(lines: DataFrame, clean_root: str, hours: list[str], batched
             empty.write.mode("overwrite").parquet(path)
 
 
+def remove_uncommitted_rows(committed: DataFrame, clean_root: str) -> DataFrame:
+    """Bring a clean folder back to the rows of the committed raw lines, after loads wrote rows and failed before they committed.
+
+    Hours are compared by their number of rows and a sum of row hashes, so rows
+    that repeat because lines do are right and stay. Only hours that differ
+    are written anew; those that should hold nothing are emptied. Returns
+    stored, right and surplus rows of each hour as they were before. Running
+    it again changes nothing.
+    """
+    spark = use_utc(committed.sparkSession)
+    mark = F.sum(F.shiftrightunsigned(F.xxhash64(*CLEAN_COLUMNS), 24))
+    right = clean_events(committed)
+
+    def compared() -> DataFrame:
+        stored = read_silver(spark, clean_root).groupBy(*HOUR_KEYS).agg(F.count(F.lit(1)).alias("stored_rows"), mark.alias("_mark"))
+        wanted = right.groupBy(*[F.col(k).alias(f"_{k}") for k in HOUR_KEYS]).agg(F.count(F.lit(1)).alias("right_rows"), mark.alias("_right_mark"))
+        joined = stored.join(wanted, F.expr(" AND ".join(f"{k} <=> _{k}" for k in HOUR_KEYS)), "full")
+        keys = [F.coalesce(k, f"_{k}").alias(k) for k in HOUR_KEYS]
+        rows = [F.coalesce(c, F.lit(0)).alias(c) for c in ("stored_rows", "right_rows")]
+        return joined.select(*keys, *rows, (~F.col("_mark").eqNullSafe(F.col("_right_mark"))).alias("differs"))
+
+    before = materialize(compared(), "hours-before")
+    wrong = before.where("differs").select(*[F.col(k).alias(f"_{k}") for k in HOUR_KEYS], "right_rows").collect()  # one row per hour
+    if wrong:
+        hours = F.broadcast(spark.createDataFrame(wrong, ", ".join(f"_{k} string" for k in HOUR_KEYS) + ", right_rows long").drop("right_rows"))
+        rows = right.join(hours, F.expr(" AND ".join(f"{k} <=> _{k}" for k in HOUR_KEYS))).select(*CLEAN_COLUMNS)
+        replace_hours(rows, clean_root)
+        for *key, n in wrong:
+            if not n:
+                folder = "/".join([clean_root.rstrip("/"), *(f"{k}={v or DEFAULT_PARTITION}" for k, v in zip(HOUR_KEYS, key))])
+                spark.createDataFrame([], CLEAN_DATA_SCHEMA).write.mode("overwrite").parquet(folder)
+        if not compared().where("differs").isEmpty():
+            raise RuntimeError("the clean table still differs from the committed lines")
+    surplus = F.greatest(F.col("stored_rows") - F.col("right_rows"), F.lit(0)).alias("surplus_rows")
+    return before.where("stored_rows > 0").select(*HOUR_KEYS, "stored_rows", "right_rows", surplus)
+
+
+def replace_hours(rows: DataFrame, clean_root: str) -> None:
+    """Write clean rows in place of what their hour partitions hold; other partitions keep their files."""
+    (
+        rows.select(*CLEAN_COLUMNS)
+        .hint("rebalance", *HOUR_KEYS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*HOUR_KEYS)
+        .parquet(clean_root)
+    )
+
+
 def _partition_spec(row) -> str:
     parts = []
     for k in HOUR_KEYS:

@@ -415,3 +415,18 @@ def cart_value_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def session_landing_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed files and landing span per producer session."""
     return sessions.session_landing_spread(_silver_with_origin(spark, tables_dir), _files(spark, tables_dir))
+
+
+def products_after_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the searchers of each term went on to view and buy."""
+    return sessions.products_after_search(_silver(spark, tables_dir))
+
+
+def product_return_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the units added to carts that were taken out again, per product and week."""
+    return sessions.product_return_rate(_silver(spark, tables_dir))
+
+
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each day's revenue grew as late files landed."""
+    return quality.revenue_restatements(_lines(spark, tables_dir), _files(spark, tables_dir))

@@ -29,9 +29,13 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """A self-contained DuckDB query for report ``name``."""
+    return self_contained(f"SELECT {CLEAN_COLUMNS_SQL} FROM clean_events" if name == "clean_events" else _read(name))
+
+
+def self_contained(body: str) -> str:
+    """A query over the raw tables that may also read the two shared relations."""
     clean = _read("clean_events")
     raw = _read("raw_event_parse")
-    body = f"SELECT {CLEAN_COLUMNS_SQL} FROM clean_events" if name == "clean_events" else _read(name)
     return (
         f"WITH clean_events AS ({clean}),\nraw_event_parse AS ({raw})\n"
         f"SELECT * FROM (\n{body}\n) AS report"
