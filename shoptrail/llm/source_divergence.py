@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.llm.texts import portions
-from shoptrail.session import materialize
+from shoptrail.llm.texts import in_small_batches, portions
+from shoptrail.session import discard, materialize
 
 #: Quadrants on each side of a split.
 K = 2
@@ -37,6 +37,9 @@ LEAST_DOCUMENTS = 3
 #: Most terms and sources in a task's block of the matrix.
 BLOCK_TERMS, BLOCK_SOURCES = 1 << 14, 1 << 8
 
+#: Quadrants compared at a time.
+_OPEN = 10_000
+
 #: Lower-case ASCII letters and all bytes of longer characters stay, capitals become lower-case, the rest separates terms.
 _TERM_BYTES = bytes(b | 32 if 65 <= b <= 90 else b if b > 127 or 97 <= b <= 122 else 32 for b in range(256))
 
@@ -57,13 +60,13 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches):
         for lang, source, text in zip(*(c.to_pylist() for c in batch.columns)):
             uses, documents = counts.setdefault((lang, source), (Counter(), Counter()))
-            found = Counter(text.encode().translate(_TERM_BYTES).split())
+            found = text.encode().translate(_TERM_BYTES).split()
             size -= len(documents)
             uses.update(found)
-            documents.update(found.keys())
+            documents.update(set(found))
             documents[b""] += 1
             size += len(documents)
-        if size > 400_000:
+        if size > 250_000:
             yield from counted()
             counts, size = {}, 0
     yield from counted()
@@ -74,13 +77,18 @@ def term_counts(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> tuple[DataFram
 
     Kept are terms in at least ``least`` documents of their language. Nulls count as ''.
     """
-    rows = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
+    rows = in_small_batches(docs).select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
     tally = rows.mapInArrow(_tally, "lang string, source string, term string, n long, documents long")
+    # a task's counts are summed already, so they are shuffled as they are
+    tally = tally.repartition("lang", "source", "term")
     found = materialize(tally.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")), "term-counts")
     cells, groups = found.filter("term != ''"), found.filter("term = ''").select("lang", "source")
     terms = cells.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("documents").alias("documents"))
     terms = materialize(terms.filter(F.col("documents") >= least).select("lang", "term", "lang_n"), "kept-terms")
-    return cells.drop("documents").join(terms, ["lang", "term"]), terms, groups
+    groups = materialize(groups, "groups")
+    kept = materialize(cells.drop("documents").join(terms, ["lang", "term"]), "kept-counts")
+    discard(found)
+    return kept, terms, groups
 
 
 def _share(count: Column | int, total: Column) -> Column:
@@ -135,7 +143,7 @@ def compare_rows(left: CountTree, right: CountTree, zero_left: np.ndarray, zero_
         inside = (a * size < shape[0]) & (b * size < shape[1]) & (c * size < width) & ((a <= b) | (not same))
         a, b, c = a[inside], b[inside], c[inside]
         # depth first and in portions, so that little is open at a time
-        open_quadrants += [(level - 1, a[k : k + 100_000], b[k : k + 100_000], c[k : k + 100_000]) for k in range(0, len(a), 100_000)]
+        open_quadrants += [(level - 1, *(x[k : k + _OPEN].copy() for x in (a, b, c))) for k in range(0, len(a), _OPEN)]
     both_zero = sum(np.repeat(np.repeat(e, K**level, 0), K**level, 1)[: shape[0], : shape[1]] for level, e in enumerate(empty))
     p, q = zero_left[:, None], zero_right[None, :]
     price = lambda by: both_zero * ((p - q) ** 2 // np.maximum(by, 1))
