@@ -144,7 +144,7 @@ def compare_rows(left: CountTree, right: CountTree, zero_left: np.ndarray, zero_
         a, b, c = a[inside], b[inside], c[inside]
         # depth first and in portions, so that little is open at a time
         open_quadrants += [(level - 1, *(x[k : k + _OPEN].copy() for x in (a, b, c))) for k in range(0, len(a), _OPEN)]
-    both_zero = sum(np.repeat(np.repeat(e, K**level, 0), K**level, 1)[: shape[0], : shape[1]] for level, e in enumerate(empty))
+    both_zero = sum(e[np.ix_(np.arange(shape[0]) // K**level, np.arange(shape[1]) // K**level)] for level, e in enumerate(empty))
     p, q = zero_left[:, None], zero_right[None, :]
     price = lambda by: both_zero * ((p - q) ** 2 // np.maximum(by, 1))
     return there.reshape(shape) + price(q), back.reshape(shape) + price(p)
