@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.parsing import is_blank
 from shoptrail.operators.cleaning import clean_events
+from shoptrail.operators.erasure import mark_lines_of, plain_user, requested_users
 from shoptrail.operators.quality import infer_raw_schema, quarantine_bad_lines
 from shoptrail.plans import catalog
 from shoptrail.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, HOUR_KEYS
-from shoptrail.session import use_utc
+from shoptrail.session import matching_paths, use_utc
 from shoptrail.sources.raw_files import read_landed_lines
 
 #: A partition's files are merged until each holds about this many bytes.
@@ -37,7 +38,7 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _RUN = "struct<run_day:date,files:long,raw_lines:long,malformed:long,incomplete:long,clean_rows:long,raw_fields:array<string>>"
-#: One row for each batch of an hour (kind 'hour'), file taken up ('file') and load ('run').
+#: One row for each batch of an hour (kind 'hour'), batch of the quarantine ('rejected'), file taken up ('file') and load ('run').
 _COMMITS = f"kind string, batch_id long, year string, month string, day string, hour string, files long, bytes long, file_id long, run {_RUN}"
 
 _SAME_HOUR = " AND ".join(f"w.{k} <=> c.{k}" for k in HOUR_KEYS)
@@ -60,7 +61,7 @@ class CommittedTable:
         )
         spark.sql(
             f"CREATE VIEW IF NOT EXISTS {self.quarantine} AS SELECT line, file_path, reason FROM {self._bad} w "
-            f"LEFT SEMI JOIN {self._commits} c ON c.kind = 'run' AND w.batch_id = c.batch_id"
+            f"LEFT SEMI JOIN {self._commits} c ON c.kind = 'rejected' AND w.batch_id = c.batch_id"
         )
 
     def _create(self, table: str, columns: str, keys: tuple[str, ...], folder: str) -> None:
@@ -117,6 +118,13 @@ class CommittedTable:
         kept = self.spark.createDataFrame(found, hours.schema)
         return self._state(kept.withColumn("kind", F.lit("hour")).withColumn("batch_id", F.lit(batch)))
 
+    def _reject(self, lines: DataFrame, batch: int) -> DataFrame:
+        """Store a batch of the quarantine; returns it as a row of the commits table."""
+        lines.select("line", "file_path", "reason").write.mode("overwrite").parquet(f"{self.root}/rejected/batch_id={batch}")
+        self.spark.sql(f"ALTER TABLE {self._bad} ADD IF NOT EXISTS PARTITION (batch_id = {batch})")
+        self.spark.catalog.refreshTable(self._bad)
+        return self._state(self.spark.createDataFrame([("rejected", batch)], "kind string, batch_id long"))
+
     def load(self, manifest: DataFrame, landing_root: str, run_day: date | None = None, before_commit: Callable[[], None] | None = None) -> Row | None:
         """Take up the landed files (file_id, object_key) that no earlier load committed; returns the log row, or None without new files.
 
@@ -131,10 +139,8 @@ class CommittedTable:
         batch, root = self._next_batch(), landing_root.rstrip("/")
         lines = read_landed_lines(self.spark, paths=[f"{root}/{r.object_key}" for r in new])
         hours = self._write(clean_events(lines).select(*CLEAN_COLUMNS).hint("rebalance", *HOUR_KEYS), batch)
-        rejected = f"{self.root}/rejected/batch_id={batch}"
-        quarantine_bad_lines(lines).write.mode("overwrite").parquet(rejected)
-        self.spark.sql(f"ALTER TABLE {self._bad} ADD IF NOT EXISTS PARTITION (batch_id = {batch})")
-        malformed, bad = self.spark.read.parquet(rejected).agg(F.count_if(F.col("reason") == "malformed"), F.count("*")).first()
+        rejected = self._reject(quarantine_bad_lines(lines), batch)
+        malformed, bad = self.spark.table(self._bad).filter(F.col("batch_id") == batch).agg(F.count_if(F.col("reason") == "malformed"), F.count("*")).first()
         clean = self.spark.table(self._rows).filter(F.col("batch_id") == batch).count()
         fields = sorted(r.field for r in infer_raw_schema(lines.filter(~is_blank(F.col("line")))).select("field").collect())
         run = (run_day, len(new), clean + bad, malformed, bad - malformed, clean, fields)
@@ -142,16 +148,19 @@ class CommittedTable:
         log = self.spark.createDataFrame([("run", batch, run)], f"kind string, batch_id long, run {_RUN}")
         if before_commit:
             before_commit()
-        self._commit(self.commits().unionByName(hours).unionByName(self._state(files)).unionByName(self._state(log)))
+        self._commit(self.commits().unionByName(hours).unionByName(rejected).unionByName(self._state(files)).unionByName(self._state(log)))
         return log.select("run.*").first()
 
     def _replace(self, hours: DataFrame, rows: DataFrame) -> None:
         """Commit ``rows`` as all that the ``hours`` hold."""
-        batch = self._next_batch()
+        self._commit(self._replaced(hours, rows, self._next_batch()))
+
+    def _replaced(self, hours: DataFrame, rows: DataFrame, batch: int) -> DataFrame:
+        """The commits table once ``rows``, stored as a batch, are all that the ``hours`` hold."""
         written = self._write(rows, batch)
         gone = hours.select(*[F.col(k).alias(f"_{k}") for k in HOUR_KEYS])
         same = F.expr(" AND ".join(f"{k} <=> _{k}" for k in HOUR_KEYS)) & (F.col("kind") == "hour")
-        self._commit(self.commits().join(F.broadcast(gone), same, "left_anti").unionByName(written))
+        return self.commits().join(F.broadcast(gone), same, "left_anti").unionByName(written)
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> int:
         """Merge the files of each hour that has more than its bytes need; returns how many hours that were."""
@@ -173,6 +182,44 @@ class CommittedTable:
         rows = clean_events(lines).join(F.broadcast(named), F.expr(" AND ".join(f"{k} <=> _{k}" for k in HOUR_KEYS)))
         self._replace(hours, rows.select(*CLEAN_COLUMNS).hint("rebalance", *HOUR_KEYS))
 
+    def erase(self, users: DataFrame) -> bool:
+        """Take ``users`` (user_id) out of the clean and the quarantine table in one commit; returns whether any were there.
+
+        Only the hours and quarantine batches that hold them are written anew.
+        The files written before stay until :meth:`superseded` ones are deleted.
+        """
+        named = requested_users(users)
+        theirs = plain_user(F.col("user_id")) == F.col("_user")
+        clean = self.spark.table(self.clean)
+        found = clean.join(named, theirs, "left_semi").select(*HOUR_KEYS).distinct().collect()  # one row per hour
+        batches = self.commits().filter("kind = 'rejected'").select("batch_id")
+        marked = mark_lines_of(self.spark.table(self._bad).join(F.broadcast(batches), "batch_id", "left_semi"), users)
+        old = [r.batch_id for r in marked.filter("erased").select("batch_id").distinct().collect()]
+        if not found and not old:
+            return False
+        batch = self._next_batch()
+        hours = self.spark.createDataFrame(found, clean.select(*HOUR_KEYS).schema)
+        gone = hours.select(*[F.col(k).alias(f"_{k}") for k in HOUR_KEYS])
+        rows = clean.join(F.broadcast(gone), F.expr(" AND ".join(f"{k} <=> _{k}" for k in HOUR_KEYS)), "left_semi").join(named, theirs, "left_anti")
+        state = self._replaced(hours, rows.select(*CLEAN_COLUMNS).hint("rebalance", *HOUR_KEYS), batch)
+        if old:
+            kept = self._reject(marked.filter(F.col("batch_id").isin(old) & ~F.col("erased")), batch)
+            state = state.filter(~((F.col("kind") == "rejected") & F.col("batch_id").isin(old))).unionByName(kept)
+        self._commit(state)
+        return True
+
+    def superseded(self) -> list[str]:
+        """Folders of rows and lines that no commit names any more, erased ones among them; delete them once no reader holds them."""
+        named = set()
+        for r in self.commits().filter("kind IN ('hour', 'rejected')").collect():  # one row per hour and batch
+            hour = "".join(f"/{k}={r[k] or NULL_PARTITION}" for k in HOUR_KEYS) if r.kind == "hour" else ""
+            named.add(f"{'rows' if hour else 'rejected'}/batch_id={r.batch_id}{hour}")
+        found = []
+        for kind, keys in (("rows", HOUR_KEYS), ("rejected", ())):
+            stored = matching_paths(self.spark, f"{self.root}/{kind}/batch_id=*" + "".join(f"/{k}=*" for k in keys))
+            found += [p for p in stored if f"{kind}/batch_id={p.rsplit('/batch_id=', 1)[1]}" not in named]
+        return found
+
     def hours_of_run(self, batch: int | None = None) -> DataFrame:
         """The event hours that a load wrote to, by default the last one."""
         runs = self.commits().filter("kind = 'run'")
