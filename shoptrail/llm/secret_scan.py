@@ -266,7 +266,10 @@ def _scan(texts, rules: tuple[Rule, ...]) -> Iterator[list[tuple[int, int, str]]
                             spans[own].append((offset + a, offset + b, r))
         for text, found in zip(portion, spans):
             found.sort(key=lambda x: (x[0], x[2]))
-            shift = {x: len(text[:x].decode("utf-8", "ignore")) for s in found for x in s[:2]} if found else {}
+            shift, at, chars = {}, 0, 0
+            for x in sorted({x for s in found for x in s[:2]}):
+                chars += len(text[at:x].decode("utf-8", "ignore"))
+                shift[x], at = chars, x
             yield [(shift[a], shift[b], rules[r].kind) for a, b, r in found]
 
     for text in texts:
