@@ -47,13 +47,34 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.bias + float(self.weights[rows].sum()) + pairs, -30, 30))))
 
 
-def _pace(terms: np.ndarray, sizes: np.ndarray, y: np.ndarray, least: float = 0.01) -> np.ndarray:
-    """How fast each term learns: fully if its count in toxic texts is ten deviations from chance, slowly if it may be chance.
+def _telling(n: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
+    """How far a count in toxic texts is from chance: 1 at ten deviations."""
+    return (toxic - n * share) ** 2 / (n * share * (1 - share) + 1) / 100
 
-    So the many rare terms can't learn the texts by heart. No term stands still, as some matter only in pairs.
+
+def _pace(terms: np.ndarray, sizes: np.ndarray, y: np.ndarray, least: float = 0.01, common: float = 0.1) -> np.ndarray:
+    """How fast each term learns: fully if its own count in toxic texts, or that of a pair with it, is ten deviations from chance, slowly if it may be chance.
+
+    So the many rare terms can't learn the texts by heart, and terms that tell nothing alone still matter in pairs.
+    Pairs are counted among terms that a share ``common`` of the texts have. As each term has many partners, the evidence of pairs is squared.
     """
-    n, toxic, share = np.bincount(terms), np.bincount(terms, np.repeat(y, sizes)), y.mean()
-    return np.clip((toxic - n * share) ** 2 / (n * share * (1 - share) + 1) / 100, least, 1)
+    n, share = np.bincount(terms), y.mean()
+    pace = _telling(n, np.bincount(terms, np.repeat(y, sizes)), share)
+    often = np.flatnonzero(n >= common * len(y))
+    place = np.full(len(n), -1)
+    place[often] = np.arange(len(often))
+    both, toxic = np.zeros((2, len(often), len(often)), np.float32)
+    ends = np.cumsum(sizes)
+    for a in range(0, len(y), 1000):
+        size, label = sizes[a : a + 1000], y[a : a + 1000]
+        column = place[terms[ends[a] - sizes[a] : ends[a] - sizes[a] + size.sum()]]
+        has = np.zeros((len(size), len(often)), np.float32)
+        has[np.repeat(np.arange(len(size)), size)[column >= 0], column[column >= 0]] = 1
+        both += has.T @ has
+        toxic += has[label > 0].T @ has[label > 0]
+    if len(often):
+        pace[often] = np.maximum(pace[often], _telling(both, toxic, share).max(0) ** 2)
+    return np.clip(pace, least, 1)
 
 
 def _train(terms: np.ndarray, sizes: np.ndarray, y: np.ndarray, pace: np.ndarray, factors: int, epochs: int, rate: float = 0.1, decay: float = 2e-4, batch: int = 256):

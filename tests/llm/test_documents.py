@@ -59,6 +59,19 @@ def test_toxicity_knows_many_equally_frequent_insults(spark):
     assert len(scores) == 320 and all((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in scores)
 
 
+def test_toxicity_learns_terms_that_tell_nothing_alone(spark):
+    # made-up names: a text is toxic when exactly one of the two occurs
+    rng = random.Random(2)
+    rows = []
+    for k in range(2400):
+        named = [w for w in ("anna", "bert") if rng.random() < 0.5]
+        rows.append((k, " ".join([*(f"w{rng.randrange(300)}" for _ in range(15)), *named]), int(len(named) == 1)))
+    texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(texts.filter("doc_id < 2000"), texts.select("doc_id", "toxic"))
+    right = [(r.score >= 0.5) == rows[r.doc_id][2] for r in toxicity.score(texts.filter("doc_id >= 2000"), model).collect()]
+    assert len(right) == 400 and sum(right) >= 390
+
+
 def test_mixture_takes_what_it_plans(spark, docs):
     taken = mixing.words_taken(docs, block_words=4).toPandas()
     assert len(taken) == docs.count() and (taken["taken"] <= 3 * taken["size"]).all()
@@ -81,6 +94,13 @@ def test_secrets_equal_plain_search(spark):
     assert clean[0].text == "é [assign]' x" and clean[4].text == "[assign]" and clean[5].text is None and clean[0].spans == "kept"
 
 
+def test_many_secrets_in_one_text_keep_their_places():
+    # made-up tokens after letters of two and four bytes
+    text = "é😀 token=abcdefgh1 " * 50_000
+    found = secret_scan.find_secrets(text)
+    assert [x[:2] for x in found] == [m.span() for m in re.finditer("token=[a-z0-9]+", text)]
+
+
 def test_main_text():
     page = """<html><head><title>T</title></head><body><nav><ul><li><a>Menu</a></ul></nav><div class="ad">Buy, now.</div><article><h1>Head</h1>
     <p><b>One &amp; two,   three.<br><p>Four five, six.</p><script>var x="</p>"</script></article><div id="comments"><p>Nice, really nice.</p></div><footer>&copy; x</footer></body></html>"""
