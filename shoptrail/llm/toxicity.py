@@ -110,6 +110,17 @@ def _train(terms: np.ndarray, sizes: np.ndarray, y: np.ndarray, pace: np.ndarray
     return float(bias), params[:, 0].copy(), params[:, 1:].copy()
 
 
+def _gather(picked: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The place of each bucket among the known terms, the terms of all texts one after another, how many each text has, and its label."""
+    found = from_texts(picked, lambda texts: [(term_buckets(t),) for t in texts], "terms array<int>", ("_order", "toxic")).toArrow().sort_by("_order")
+    lists = found["terms"].combine_chunks()
+    buckets = lists.flatten().to_numpy()
+    known = np.zeros(1 << BITS, bool)
+    known[buckets] = True
+    place = np.where(known, np.cumsum(known) - 1, -1).astype(np.int32)
+    return place, place[buckets], lists.value_lengths().to_numpy(), found["toxic"].to_numpy().astype(float)
+
+
 def fit(docs: DataFrame, labels: DataFrame, sample: int = 20000, factors: int = 6, epochs: int = 12) -> ToxicityModel | None:
     """Fit on the (doc_id, text) rows whose doc_id has a non-null ``toxic`` in ``labels``; None if both labels do not occur.
 
@@ -122,13 +133,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 20000, factors: int =
     if not 0 < toxic < n:
         return None
     order = F.xxhash64("doc_id")
-    picked = labelled.filter(F.pmod(order, F.lit(1_000_003)) < 1_000_003 * sample / n).withColumn("_order", order)
-    found = from_texts(picked, lambda texts: [(term_buckets(t),) for t in texts], "terms array<int>", ("_order", "toxic")).toArrow().sort_by("_order")
-    lists = found["terms"].combine_chunks()
-    buckets, terms = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-    place = np.full(1 << BITS, -1, np.int32)
-    place[buckets] = np.arange(len(buckets))
-    sizes, y = lists.value_lengths().to_numpy(), found["toxic"].to_numpy().astype(float)
+    picked = labelled.filter(F.pmod(order, F.lit(1_000_003)) < 1_000_003 * sample / n)
+    place, terms, sizes, y = _gather(picked.withColumn("_order", order))
     return ToxicityModel(place, *_train(terms, sizes, y, _pace(terms, sizes, y), factors, epochs))
 
 
