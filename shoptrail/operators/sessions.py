@@ -320,3 +320,36 @@ def product_return_rate(silver: DataFrame) -> DataFrame:
         F.sum("added").alias("added_units"), F.sum(F.col("added") - F.col("left")).alias("removed_units")
     )
     return weekly.withColumn("return_rate", guarded_ratio(F.col("removed_units"), F.col("added_units")))
+
+
+def purchase_consideration(silver: DataFrame) -> DataFrame:
+    """Per product: how many visits, and how long, users look at it before they buy.
+
+    A buying moment is a time at which a user buys a product. Views count for
+    the user's next buying moment of that product, so those after the last one
+    count for none. Rows are shuffled by (user, product, day); only each day's
+    first moment is carried back, so no task holds all views of a crawler.
+    """
+    viewed = F.col("event_type") == "page_view"
+    rows = silver.where(
+        F.col("event_type").isin("page_view", "purchase") & F.col("product_id").isNotNull() & F.col("event_ts").isNotNull() & F.col("user_id").rlike(r"\S")
+    )
+    group = ["user_id", "product_id"]
+    bought = F.when(~viewed, F.col("event_ts")).alias("_bought")
+    rows = bucketed(rows.select(*group, "event_ts", F.when(viewed, F.col("session_id")).alias("_session"), bought), group, time_bucket(F.col("event_ts"), 86_400))
+    from_last = Window.partitionBy(*group, "_b").orderBy(F.desc("event_ts")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    visits = rows.withColumn("_moment", F.min("_bought").over(from_last)).groupBy(*group, "_b", "_moment", "_session").agg(F.min("event_ts").alias("_since"))
+    later = Window.partitionBy(*group).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy(*group, "_b").agg(F.min("_bought").alias("_first")).withColumn("_next", F.min("_first").over(later)).drop("_first")
+    moment = F.coalesce("_moment", "_next").alias("_moment")
+    per_visit = visits.join(carried, [*group, "_b"]).select(*group, moment, "_session", "_since").where(F.col("_moment").isNotNull())
+    per_visit = per_visit.groupBy(*group, "_moment", "_session").agg(F.min("_since").alias("_since"))
+    first_view = F.min(F.when(F.col("_session").isNotNull(), F.col("_since")))
+    moments = per_visit.groupBy(*group, "_moment").agg(F.count("_session").alias("_sessions"), first_view.alias("_since"))
+    hours = (F.unix_micros("_moment") - F.unix_micros("_since")) / 3.6e9
+    return moments.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.count("_since").alias("viewed_purchases"),
+        F.avg(F.when(F.col("_sessions") > 0, F.col("_sessions"))).alias("mean_sessions"),
+        F.avg(hours).alias("mean_hours"),
+    )

@@ -427,6 +427,11 @@ def product_return_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.product_return_rate(_silver(spark, tables_dir))
 
 
+def purchase_consideration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits and hours between a user's first look at a product and buying it, per product."""
+    return sessions.purchase_consideration(_silver(spark, tables_dir))
+
+
 def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each day's revenue grew as late files landed."""
     return quality.revenue_restatements(_lines(spark, tables_dir), _files(spark, tables_dir))

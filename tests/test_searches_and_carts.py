@@ -1,4 +1,4 @@
-"""Products after a search and units taken out of carts, against plain loops over built sessions."""
+"""Products after a search, units taken out of carts and looks before a purchase, against plain loops over built sessions."""
 
 import random
 from collections import defaultdict
@@ -64,3 +64,27 @@ def test_product_return_rate(silver, events):
             week[1] += removed
     found = {(r.product_id, r.week): [r.added_units, r.removed_units] for r in sessions.product_return_rate(silver).collect()}
     assert found == dict(expected)
+
+
+def test_purchase_consideration(spark):
+    # made-up looks and purchases over six days, with equal times, repeats and users without a name
+    rng, rows = random.Random(5), []
+    for _ in range(900):
+        at = START + timedelta(hours=rng.randint(0, 140), minutes=rng.choice([0, 9, 10]))
+        kind = rng.choice(["page_view"] * 4 + ["purchase", "search"])
+        rows.append((rng.choice(["a", "b", "B", " ", ""]), f"s{rng.randint(0, 9)}", rng.choice([at, at, at, None]), kind, rng.choice(["p0", "p1", "p2", None])))
+    rows += rows[:60]
+    expected = defaultdict(list)
+    for user, product in {(r[0], r[4]) for r in rows if r[0].strip() and r[4]}:
+        own = [r for r in rows if (r[0], r[4]) == (user, product) and r[2]]
+        earlier = datetime.min
+        for moment in sorted({r[2] for r in own if r[3] == "purchase"}):
+            seen = [r for r in own if r[3] == "page_view" and earlier < r[2] <= moment]
+            expected[product].append((len({r[1] for r in seen}), (moment - min(r[2] for r in seen)).total_seconds() / 3600) if seen else None)
+            earlier = moment
+    silver = spark.createDataFrame(rows, "user_id string, session_id string, event_ts timestamp, event_type string, product_id string")
+    found = {r.product_id: tuple(r)[1:] for r in sessions.purchase_consideration(silver).collect()}
+    assert set(found) == set(expected)
+    for product, moments in expected.items():
+        viewed = [m for m in moments if m]
+        assert found[product] == pytest.approx((len(moments), len(viewed), *(sum(x) / len(viewed) for x in zip(*viewed))))
