@@ -7,7 +7,7 @@ from shoptrail.functions.parsing import (
     strict_record,
     truncated_int,
 )
-from shoptrail.functions.columns import guarded_ratio, hour_key, whole_seconds_between
+from shoptrail.functions.columns import content_sum, guarded_ratio, hour_key, whole_seconds_between
 
 __all__ = [
     "is_blank",
@@ -15,6 +15,7 @@ __all__ = [
     "numeric_double",
     "strict_record",
     "truncated_int",
+    "content_sum",
     "guarded_ratio",
     "hour_key",
     "whole_seconds_between",

@@ -20,6 +20,11 @@ def whole_seconds_between(later: Column, earlier: Column) -> Column:
     return ((micros - micros % MICROS_PER_SECOND) / MICROS_PER_SECOND).cast("long")
 
 
+def content_sum(*columns: str) -> Column:
+    """A sum of row hashes, which any other rows would change. As a decimal it has room for any number of rows."""
+    return F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))
+
+
 def hour_key(ts: Column) -> Column:
     """The UTC hour containing ts, as a timestamp."""
     return F.date_trunc("hour", ts)

@@ -19,6 +19,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.columns import content_sum
 from shoptrail.operators.cleaning import clean_events
 from shoptrail.operators.relational import small_side
 from shoptrail.session import path_exists, use_utc
@@ -53,8 +54,7 @@ def archived_lines(spark: SparkSession, archive_root: str) -> DataFrame:
 
 def _contents(lines: DataFrame) -> DataFrame:
     """Each file's lines as their number and a sum of hashes, which any other lines would change."""
-    spread = F.xxhash64("line").cast("decimal(20,0)")
-    return lines.groupBy("object_key").agg(F.count(F.lit(1)).alias("lines"), F.sum(spread).alias("hashes"))
+    return lines.groupBy("object_key").agg(F.count(F.lit(1)).alias("lines"), content_sum("line").alias("hashes"))
 
 
 def archive_expiring_files(spark: SparkSession, manifest: DataFrame, landing_root: str, archive_root: str, as_of: datetime) -> DataFrame:
