@@ -38,18 +38,19 @@ def reprocess_hours(lines: DataFrame, clean_root: str, hours: list[str], batched
         [F.struct(*[F.lit(v) for v in key]) for key in keys]
     )
     rows = clean_events(lines).where(wanted)
+    spark = lines.sparkSession
+    folders = {key: "/".join([clean_root.rstrip("/"), *(f"{k}={v}" for k, v in zip(HOUR_KEYS, key))]) for key in keys}
+    written = f"{BATCH_KEY}={REPROCESSED_BATCH}/*" if batched else "*"
+    before = {key: matching_paths(spark, f"{folder}/{written}") for key, folder in folders.items()}
     if batched:
         write_silver(rows, clean_root, batch_id=REPROCESSED_BATCH)
     else:
         replace_hours(rows, clean_root)
-    # dynamic overwrite leaves partitions alone that get no rows
-    filled = {tuple(r) for r in rows.select(*HOUR_KEYS).distinct().collect()}
-    spark = lines.sparkSession
+    # Dynamic overwrite leaves partitions alone that get no rows; the others now hold files of new names.
     empty = spark.createDataFrame([], rows.select(*CLEAN_COLUMNS).drop(*HOUR_KEYS).schema)
-    for key in set(keys):
-        folder = "/".join([clean_root.rstrip("/"), *(f"{k}={v}" for k, v in zip(HOUR_KEYS, key))])
+    for key, folder in folders.items():
         stale = matching_paths(spark, f"{folder}/{BATCH_KEY}=*" if batched else folder)
-        if key in filled:
+        if not set(matching_paths(spark, f"{folder}/{written}")) <= set(before[key]):
             stale = [f for f in stale if batched and not f.endswith(f"={REPROCESSED_BATCH}")]
         for path in stale:
             empty.write.mode("overwrite").parquet(path)

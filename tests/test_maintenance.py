@@ -100,3 +100,21 @@ def test_gold_merge_equals_full_recompute_and_is_idempotent(spark, scratch):
     want = reports.product_daily_metrics(full, catalog_df)
     got = spark.read.parquet(gold).select(*want.columns)
     assert _bag(got) == _bag(want)
+
+
+def _counted(spark, lines):
+    """The same lines, and a counter of how many of them were read."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return lines.mapInPandas(count, lines.schema), read
+
+
+def test_reprocess_reads_each_raw_line_once(spark, scratch):
+    lines, read = _counted(spark, lines_frame(spark, GOLDEN))
+    maintenance.reprocess_hours(lines, f"{scratch}/clean", ["2024-03-01T10"])
+    assert read.value == len(GOLDEN)
