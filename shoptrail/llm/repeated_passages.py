@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from shoptrail.llm.texts import portions, shingle_hashes, span_hashes, word_hashes
+from shoptrail.llm.texts import portions, sent, shingle_hashes, span_hashes, word_hashes
 from shoptrail.session import discard, materialize
 
 #: Words in the n-grams that serve as anchors.
@@ -201,9 +201,13 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     common = F.col("varied") & (F.col("places") > COMMON_ANCHOR)
     shared, hot = (shared.filter(which).select(runs.columns) for which in (~common, common))
     shared = shared.select(*_DOC, "anchor", "content", "start", "windows")
+    place, whole = F.struct(*_DOC, "start"), None
     if not hot.isEmpty():
-        shared = shared.unionByName(materialize(_single_windows(docs, hot.select(shared.columns), window), "single-windows"))
-    place = F.struct(*_DOC, "start")
+        # Runs equal to an earlier one repeat as a whole, so only the first of them is taken apart.
+        earliest = sent(materialize(hot.groupBy("anchor", "content").agg(F.min(place).alias("earliest")), "common-runs"))
+        hot = hot.join(earliest, ["anchor", "content"]).withColumn("new", place.eqNullSafe(F.col("earliest")))
+        shared = shared.unionByName(materialize(_single_windows(docs, hot.filter("new").select(shared.columns), window), "single-windows"))
+        whole = hot.filter("not new").select(*_DOC, "start", "windows", F.lit(None).cast("array<int>").alias("repeated"))
     firsts = shared.groupBy("anchor", "content").agg(F.min(F.struct(*_DOC, "start", "windows")).alias("first"))
     firsts = materialize(firsts.select("anchor", "content", "first.*"), "first-runs")
     shards = max(32, firsts.count() // SHARD_RUNS)
@@ -211,7 +215,8 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     found = _run_words(docs, firsts, window).groupBy(shard).applyInArrow(_stream_shard(window), "anchor long, content long, repeated array<int>")
     found = materialize(found.join(firsts.select("anchor", "content", F.struct(*_DOC, "start").alias("first")), ["anchor", "content"]), "streamed-runs")
     repeated = F.when(place.eqNullSafe(F.col("first")), F.col("repeated"))
-    return shared.join(found, ["anchor", "content"]).select(*_DOC, "start", "windows", repeated.alias("repeated")).filter("repeated is null or size(repeated) > 0")
+    told = shared.join(found, ["anchor", "content"]).select(*_DOC, "start", "windows", repeated.alias("repeated")).filter("repeated is null or size(repeated) > 0")
+    return told.unionByName(whole) if whole else told
 
 
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:

@@ -77,3 +77,16 @@ def test_matching_statistics():
         runs = {"".join(p[i:j]) for p in passages for i in range(len(p)) for j in range(i, len(p) + 1)}
         longest = [max(n for n in range(end + 1) if n == 0 or "".join(text[end - n : end]) in runs) for end in range(1, 21)]
         assert list(known.matches(text)) == longest
+
+
+def test_copies_around_a_common_phrase_are_taken_apart_once(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "COMMON_ANCHOR", 5)
+    take_apart, made = repeated_passages._single_windows, []
+    monkeypatch.setattr(repeated_passages, "_single_windows", lambda *args: made.append(take_apart(*args)) or made[-1])
+    rng = random.Random(5)
+    around = lambda: [f"w{rng.randint(0, 3000)}" for _ in range(30)]
+    texts = [" ".join([*around(), *(f"common{k}" for k in range(12)), *around()]) for _ in range(12)]
+    for copies in (1, 4):
+        rows = list(enumerate(texts * copies))
+        assert _found(spark, rows) == _expected(rows, 20)
+    assert made[0].count() == made[1].count() > 0
