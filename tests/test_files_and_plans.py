@@ -128,6 +128,13 @@ def test_stream_replays_a_batch_without_duplicates(spark, scratch):
     assert _bag(got) == _bag(cleaning.clean_events(lines_frame(spark, GOLDEN)))
 
 
+def test_deduplicated_batch_writes_one_file_per_hour(spark, scratch):
+    _land(f"{scratch}/landing", "events/a.jsonl.gz", GOLDEN)
+    ingest.ingest_new_files(spark, f"{scratch}/landing", f"{scratch}/clean", f"{scratch}/ckpt", "test-dedup-files", dedup=True)
+    files = sinks.read_silver(spark, f"{scratch}/clean", batched=True).inputFiles()
+    assert len(files) == len({f.rsplit("/", 1)[0] for f in files}) > 1
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
