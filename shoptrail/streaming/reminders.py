@@ -9,23 +9,21 @@ nothing lands, so the outcome depends on what landed, not on when the stream ran
 
 from __future__ import annotations
 
-import json
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoptrail.operators.cleaning import clean_events
 from shoptrail.operators.relational import small_side
-from shoptrail.session import use_utc
-from shoptrail.streaming.ingest import _write_version, landed_lines_stream, object_key, prefer_rocksdb_state
+from shoptrail.session import discard, materialize, use_utc
+from shoptrail.streaming.ingest import _write_version, adaptive_plans, landed_lines_stream, object_key
 
 REMINDER = "session_id string, quiet_since timestamp, open_products long, open_units long"
 
+#: Carts that are followed on: units per session and product, at the session's last landing time (microseconds).
+#: A row without a session holds the newest landing time of all.
+CART = "session_id string, at long, product_id string, units long"
+
 
 def cart_moves(clean: DataFrame) -> DataFrame:
     """Per clean row its session, landing time in microseconds (``at``), product, and the units it adds to the cart.
@@ -43,55 +41,61 @@ def cart_moves(clean: DataFrame) -> DataFrame:
     return clean.select("session_id", F.unix_micros("landed_at").alias("at"), product.alias("product_id"), signed.cast("long").alias("units"))
 
 
-def _combined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Add up moves before they are shuffled, so that a crawler's session brings few rows to its task."""
-    for moves in batches:
-        yield moves.groupby(["session_id", "at", "product_id"], as_index=False, sort=False)["units"].sum()
-
-
-def _follow_cart(quiet_micros: int):
-    """The state function: follows one session's cart from landing time to landing time.
+def quiet_spells(moves: DataFrame, quiet_micros: int) -> DataFrame:
+    """Each session's spells of activity, with what its cart holds at the end of each.
 
-    The state is (time of the last rows, cart as JSON, whether reminded). It is
-    dropped once a quiet session's cart balances out, as a new one would be equal.
+    A spell ends where no row follows for longer than ``quiet_micros``. Columns:
+    session_id, spell (from 0), at (of its last rows), open_products, open_units.
     """
+    by_time = Window.partitionBy("session_id").orderBy("at")
+    starts = F.coalesce((F.col("at") - F.lag("at").over(by_time) > quiet_micros).cast("int"), F.lit(0))
+    per_product = (
+        moves.withColumn("_starts", starts)
+        .withColumn("spell", F.sum("_starts").over(by_time))
+        .groupBy("session_id", "spell", "product_id")
+        .agg(F.max("at").alias("at"), F.sum("units").alias("units"))
+    )
+    # A product's change of what is open, summed over products and spells, is the open cart.
+    so_far = Window.partitionBy("session_id", "product_id").orderBy("spell").rowsBetween(Window.unboundedPreceding, 0)
+    held = per_product.withColumn("_now", F.sum("units").over(so_far)).withColumn("_before", F.col("_now") - F.col("units"))
+    spells = held.groupBy("session_id", "spell").agg(
+        F.max("at").alias("at"),
+        F.sum((F.col("_now") > 0).cast("long") - (F.col("_before") > 0).cast("long")).alias("_products"),
+        F.sum(F.greatest("_now", F.lit(0)) - F.greatest("_before", F.lit(0))).alias("_units"),
+    )
+    until = Window.partitionBy("session_id").orderBy("spell").rowsBetween(Window.unboundedPreceding, 0)
+    return spells.select(
+        "session_id", "spell", "at", F.sum("_products").over(until).alias("open_products"), F.sum("_units").over(until).alias("open_units")
+    )
 
-    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last, stored, reminded = state.get if state.exists else (None, "{}", False)
-        cart, due = Counter(json.loads(stored)), []
-
-        def fall_quiet() -> None:
-            open_units = [n for n in cart.values() if n > 0]
-            if open_units and not due:
-                due.append((key[0], last, len(open_units), sum(open_units)))
-
-        if state.hasTimedOut:
-            fall_quiet()
-        else:
-            moves: dict[int, Counter] = defaultdict(Counter)
-            for batch in batches:
-                for at, product, units in zip(batch["at"].tolist(), batch["product_id"], batch["units"].tolist()):
-                    moves[at][product] += units
-            if reminded:
-                return
-            for at in sorted(moves):
-                if last is not None and at - last > quiet_micros:
-                    fall_quiet()
-                last = at if last is None else max(last, at)
-                for product, units in moves[at].items():
-                    cart[product] += units
-        left = {product: units for product, units in cart.items() if units}
-        if due:
-            state.update((last, "{}", True))
-            yield pd.DataFrame(due, columns=["session_id", "at", "open_products", "open_units"])
-        elif state.hasTimedOut and not left:
-            state.remove()
-        else:
-            state.update((last, json.dumps(left), False))
-            if not state.hasTimedOut:
-                state.setTimeoutTimestamp(last // 1000)
-
-    return follow
+
+def _follow_carts(batch: DataFrame, number: int, results_root: str, carts_root: str, quiet_micros: int) -> None:
+    """Write a batch's reminders, and the carts to follow on, each under the batch's number."""
+    spark = batch.sparkSession
+    moves = batch.groupBy("session_id", "at", "product_id").agg(F.sum("units").alias("units"))
+    if number:
+        reminded = spark.read.schema(f"{REMINDER}, version long").parquet(results_root).where(F.col("version") < number)
+        carts = spark.read.schema(CART).parquet(f"{carts_root}/version={number - 1}")
+        moves = carts.unionByName(moves.join(reminded, "session_id", "left_anti"))
+    moves = materialize(moves, "cart-moves")
+    newest = moves.agg(F.max("at")).first()[0] or 0
+    known = moves.where("session_id IS NOT NULL")
+    spells = materialize(quiet_spells(known, quiet_micros), "cart-spells")
+    over = F.lit(newest) - F.col("at") > quiet_micros
+    latest = spells.groupBy("session_id").agg(F.max("spell").alias("spell"))
+    quiet = spells.join(latest.withColumnRenamed("spell", "_latest"), "session_id").where((F.col("spell") < F.col("_latest")) | over)
+    due = quiet.where("open_products > 0").groupBy("session_id").agg(
+        F.min_by(F.struct("at", "open_products", "open_units"), "spell").alias("_first")
+    )
+    due = materialize(due.select("session_id", F.timestamp_micros("_first.at").alias("quiet_since"), "_first.open_products", "_first.open_units"), "cart-reminders")
+    _write_version(due, number, results_root)
+    ends = known.groupBy("session_id").agg(F.max("at").alias("at"))
+    left = known.join(due, "session_id", "left_anti").groupBy("session_id", "product_id").agg(F.sum("units").alias("units"))
+    # A quiet session whose cart balances out is dropped, as a new one would be equal.
+    left = left.join(ends, "session_id").where((F.col("units") != 0) | ~over).select("session_id", "at", "product_id", "units")
+    mark = spark.createDataFrame([(None, newest, None, 0)], CART)
+    left.unionByName(mark).write.mode("overwrite").parquet(f"{carts_root}/version={number}")
+    discard(moves, spells, due)
 
 
 def start_cart_reminders(
@@ -108,39 +112,22 @@ def start_cart_reminders(
     ``manifest`` gives each file's ``object_key`` and ``landed_at``; rows of
     files it doesn't list have no landing time and are left out. The cart is
     what was added less what was removed or bought, per product; it may be below
-    zero. Sessions are followed in the checkpoint's state across restarts. The
-    watermark trails the newest landing time by ``quiet_minutes``, so a session's
-    timer, set to its last rows, goes off when that much time has passed.
-    Each batch writes its reminders under its own number, so a repeated batch
-    replaces itself. Landing times are compared to the millisecond.
+    zero. The carts followed on lie next to the checkpoint's own files, a version
+    for each batch, so they outlast restarts; only sessions that are active or
+    whose cart doesn't balance are among them. Each batch writes its reminders
+    and carts under its own number, so a repeated batch replaces itself.
     """
     use_utc(spark)
-    prefer_rocksdb_state(spark)
     lines = landed_lines_stream(spark, landing_root, max_files_per_trigger)
     keyed = lines.withColumn("object_key", object_key(F.col("file_path"), landing_root, spark))
     landed = small_side(manifest.groupBy("object_key").agg(F.min("landed_at").alias("landed_at")).where("landed_at IS NOT NULL"))
-    clean = clean_events(keyed, keep=("object_key",)).join(landed, "object_key")
-    moves = cart_moves(clean).mapInPandas(_combined, "session_id string, at long, product_id string, units long")
-    reminders = (
-        moves.withColumn("landed_at", F.timestamp_micros("at"))
-        .withWatermark("landed_at", f"{quiet_minutes} minutes")
-        .groupBy("session_id")
-        .applyInPandasWithState(
-            _follow_cart(quiet_minutes * 60_000_000),
-            "session_id string, at long, open_products long, open_units long",
-            "last long, cart string, reminded boolean",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-        .select("session_id", F.timestamp_micros("at").alias("quiet_since"), "open_products", "open_units")
-    )
-    return (
-        reminders.writeStream.outputMode("append")
-        .foreachBatch(lambda batch, number: _write_version(batch, number, results_root))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    moves = cart_moves(clean_events(keyed, keep=("object_key",)).join(landed, "object_key"))
+
+    def commit(batch: DataFrame, number: int) -> None:
+        with adaptive_plans(batch.sparkSession):
+            _follow_carts(batch, number, results_root, f"{checkpoint.rstrip('/')}/carts", quiet_minutes * 60_000_000)
+
+    return moves.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def read_cart_reminders(spark: SparkSession, results_root: str) -> DataFrame:

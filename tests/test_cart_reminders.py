@@ -9,7 +9,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from shoptrail.streaming.ingest import _run
-from shoptrail.streaming.reminders import read_cart_reminders, start_cart_reminders
+from shoptrail.streaming.reminders import quiet_spells, read_cart_reminders, start_cart_reminders
 
 START = datetime(2026, 2, 3, tzinfo=timezone.utc)
 #: Minutes after the start at which files land; gaps of exactly 30 minutes don't count as quiet.
@@ -73,3 +73,10 @@ def test_reminders_equal_a_plain_loop(spark, scratch, files, groups, per_batch):
     expected = {s: (int(t.timestamp()) * 1_000_000, n, units) for s, (t, n, units) in _expected(files).items()}
     assert "early" in expected and "late" not in expected
     assert len(rows) == len(expected) and {r[0]: tuple(r[1:]) for r in rows} == expected
+
+
+def test_spells_carry_the_cart_on(spark):
+    # made-up moves: one product taken out more often than put in, then balanced
+    moves = [("s", 0, "p1", -1), ("s", 5, "p2", 2), ("s", 50, "p1", 3), ("s", 100, "p1", -2), ("s", 100, "p2", -2), ("t", 7, "", 0)]
+    spells = quiet_spells(spark.createDataFrame(moves, "session_id string, at long, product_id string, units long"), 30)
+    assert sorted(map(tuple, spells.collect())) == [("s", 0, 5, 1, 2), ("s", 1, 50, 2, 4), ("s", 2, 100, 0, 0), ("t", 0, 7, 0, 0)]
