@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,26 +121,21 @@ def partition_sizes(spark: SparkSession, table: str) -> list[tuple]:
 
     Metadata only: the table's current files come from its file index
     (``inputFiles``, which follows each partition's catalog location), and
-    their sizes from one directory listing per partition folder. No data is
-    read.
+    their sizes from one summary per partition folder, however many files it
+    holds. No data is read.
     """
     current = set(spark.table(table).inputFiles())
-    folders: dict[str, list[str]] = {}
-    for f in current:
-        folders.setdefault(f.rsplit("/", 1)[0], []).append(f)
+    folders = Counter(f.rsplit("/", 1)[0] for f in current)
     conf = spark._jsc.hadoopConfiguration()
     out = []
-    for folder, names in folders.items():
+    for folder, files in folders.items():
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         fs = path.getFileSystem(conf)
-        wanted = set(names)
-        size = sum(
-            st.getLen() for st in fs.listStatus(path) if st.getPath().toString() in wanted
-        )
+        size = fs.getContentSummary(path).getLength()
         keys = dict(seg.split("=", 1) for seg in folder.split("/") if "=" in seg)
         values = [keys.get(k) for k in HOUR_KEYS]
         values = [None if v == DEFAULT_PARTITION else v for v in values]
-        out.append((*values, len(names), size))
+        out.append((*values, files, size))
     return out
 
 
